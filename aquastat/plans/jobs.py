@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from aquastat.plans import profiles, series
+from aquastat.plans import distributions, preparation, profiles, series
 
 JOBS = {
     "dataset_profile": profiles.dataset_profile,
@@ -22,4 +22,20 @@ JOBS = {
     "monthly_score_trend": series.monthly_score_trend,
     "station_sequences": series.station_sequences,
     "variance_partition_report": series.variance_partition_report,
+    "spearman_with_target": distributions.spearman_with_target,
+    "tail_failure_rates": distributions.tail_failure_rates,
+    "box_stats": distributions.box_stats,
+    "score_histogram": distributions.score_histogram,
+    "density_by_waterbody": distributions.density_by_waterbody,
+    "kde_by_class": distributions.kde_by_class,
+    "class_feature_profile": distributions.class_feature_profile,
+    "random_split": preparation.random_split,
+    "temporal_split": preparation.temporal_split,
+    "ordered_tail_split": preparation.ordered_tail_split,
+    "clean_and_split_samples": preparation.clean_and_split_samples,
+    "rebalance_classes": preparation.rebalance_classes,
+    "standard_scale": preparation.standard_scale,
+    "minmax_scale": preparation.minmax_scale,
+    "encode_labels": preparation.encode_labels,
+    "pca_projection": preparation.pca_projection,
 }
