@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from aquastat.plans import distributions, preparation, profiles, series
+from aquastat.plans import distributions, preparation, profiles, series, stations
 
 JOBS = {
     "dataset_profile": profiles.dataset_profile,
@@ -38,4 +38,17 @@ JOBS = {
     "minmax_scale": preparation.minmax_scale,
     "encode_labels": preparation.encode_labels,
     "pca_projection": preparation.pca_projection,
+    "dedupe_station_coordinates": stations.dedupe_station_coordinates,
+    "attach_coordinates": stations.attach_coordinates,
+    "coordinate_coverage": stations.coordinate_coverage,
+    "pending_stations": stations.pending_stations,
+    "place_queries": stations.place_queries,
+    "geocode_station_table": stations.geocode_station_table,
+    "geocode_stations_incremental": stations.geocode_stations_incremental,
+    "station_markers": stations.station_markers,
+    "export_busy_stations": stations.export_busy_stations,
+    "spatial_holdout_stations": stations.spatial_holdout_stations,
+    "inverse_distance_weights": stations.inverse_distance_weights,
+    "moran_scatter": stations.moran_scatter,
+    "spatial_autocorrelation_report": stations.spatial_autocorrelation_report,
 }
