@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from aquastat.plans import distributions, preparation, profiles, series, stations
+from aquastat.plans import classifier_reports, distributions, preparation, profiles, series, stations
 
 JOBS = {
     "dataset_profile": profiles.dataset_profile,
@@ -51,4 +51,14 @@ JOBS = {
     "inverse_distance_weights": stations.inverse_distance_weights,
     "moran_scatter": stations.moran_scatter,
     "spatial_autocorrelation_report": stations.spatial_autocorrelation_report,
+    "top_class_predictions": classifier_reports.top_class_predictions,
+    "confusion_matrix": classifier_reports.confusion_matrix,
+    "classification_report": classifier_reports.classification_report,
+    "accuracy_and_loss": classifier_reports.accuracy_and_loss,
+    "absent_class_predictions": classifier_reports.absent_class_predictions,
+    "true_class_confidence": classifier_reports.true_class_confidence,
+    "top_class_confidence": classifier_reports.top_class_confidence,
+    "misclassification_targets": classifier_reports.misclassification_targets,
+    "region_transfer_report": classifier_reports.region_transfer_report,
+    "minority_class_report": classifier_reports.minority_class_report,
 }
