@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from aquastat.plans import classifier_reports, distributions, preparation, profiles, series, stations
+from aquastat.plans import classifier_reports, distributions, ingestion, preparation, profiles, series, stations
 
 JOBS = {
     "dataset_profile": profiles.dataset_profile,
@@ -61,4 +61,8 @@ JOBS = {
     "misclassification_targets": classifier_reports.misclassification_targets,
     "region_transfer_report": classifier_reports.region_transfer_report,
     "minority_class_report": classifier_reports.minority_class_report,
+    "ingest_samples": ingestion.ingest_samples,
+    "ingest_samples_incremental": ingestion.ingest_samples_incremental,
+    "ingest_site_coords": ingestion.ingest_site_coords,
+    "ingest_class_scores": ingestion.ingest_class_scores,
 }

@@ -98,14 +98,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def typed_samples(raw: DataFrame) -> DataFrame:
+def typed_samples(raw: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Typed view of delivered sample lines.
 
     obs_date is the day-first sampling date (null when it does not parse),
     NaN measurements and scores become null, and waterbody_type and category
     are normalised to their canonical spelling (null when unrecognised).
     The delivered texts stay available as raw_waterbody_type and
-    raw_category. Sentinels, outliers and repeated lines are kept.
+    raw_category. Sentinels, outliers and repeated lines are kept. `extra`
+    names further input columns to carry through unchanged.
     """
     return raw.select(
         "row_id",
@@ -119,6 +120,8 @@ def typed_samples(raw: DataFrame) -> DataFrame:
         "loaded_at",
         F.col("waterbody_type").alias("raw_waterbody_type"),
         F.col("sample_date").alias("sample_date"),
+        F.col("category").alias("raw_category"),
+        *(extra or []),
     )
 
 
