@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from aquastat.plans import classifier_reports, distributions, ingestion, preparation, profiles, series, stations
+from aquastat.plans import classifier_reports, distributions, ingestion, streams, preparation, profiles, series, stations
 
 JOBS = {
     "dataset_profile": profiles.dataset_profile,
@@ -65,4 +65,7 @@ JOBS = {
     "ingest_samples_incremental": ingestion.ingest_samples_incremental,
     "ingest_site_coords": ingestion.ingest_site_coords,
     "ingest_class_scores": ingestion.ingest_class_scores,
+    "stream_daily_station_means": streams.stream_daily_station_means,
+    "stream_station_catalog": streams.stream_station_catalog,
+    "stream_class_score_accuracy": streams.stream_class_score_accuracy,
 }
