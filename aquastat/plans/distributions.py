@@ -17,6 +17,7 @@ from aquastat.operators.statistics import (
     kde_grid,
 )
 from aquastat.operators.timeseries import safe_corr
+from aquastat.session import ship_package
 from aquastat.sources.tables import samples
 
 
@@ -32,6 +33,7 @@ def spearman_with_target(spark: SparkSession, tables_dir: str, target: str = TAR
     re-ranked per measurement. The p-value is the two-sided t-test of rho
     with n - 2 degrees of freedom, computed on the eight result rows only.
     """
+    ship_package(spark)
     s = samples(spark, tables_dir)
     long = melt_measurements(s.where(F.col(target).isNotNull()), ["row_id", target], MEASUREMENTS)
     ranked = average_ranks(long, "measurement", "value", "_rx")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from aquastat.plans import classifier_reports, distributions, ingestion, streams, preparation, profiles, series, stations
+from aquastat.plans import classifier_reports, distributions, ingestion, models, streams, preparation, profiles, series, stations
 
 JOBS = {
     "dataset_profile": profiles.dataset_profile,
@@ -68,4 +68,19 @@ JOBS = {
     "stream_daily_station_means": streams.stream_daily_station_means,
     "stream_station_catalog": streams.stream_station_catalog,
     "stream_class_score_accuracy": streams.stream_class_score_accuracy,
+    "fit_linear_regression": models.fit_linear_regression,
+    "fit_tree_regressor": models.fit_tree_regressor,
+    "fit_forest_regressor": models.fit_forest_regressor,
+    "fit_boosted_regressor": models.fit_boosted_regressor,
+    "fit_mlp_regressor": models.fit_mlp_regressor,
+    "fit_lstm_regressor": models.fit_lstm_regressor,
+    "feature_importance_study": models.feature_importance_study,
+    "feature_ablation_study": models.feature_ablation_study,
+    "ablation_comparison": models.ablation_comparison,
+    "model_leaderboard": models.model_leaderboard,
+    "validation_study": models.validation_study,
+    "train_and_save_regressor": models.train_and_save_regressor,
+    "score_with_saved_regressor": models.score_with_saved_regressor,
+    "ireland_regressor_study": models.ireland_regressor_study,
+    "classify_region": models.classify_region,
 }

@@ -31,3 +31,29 @@ def shared_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return os.path.join(shared_dir(spark), "aquastat", job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers (once per application).
+
+    Jobs that run Python on executors (pandas UDFs, mapInPandas) call this,
+    so they work whether or not the package is installed on the cluster.
+    """
+    import shutil
+
+    import aquastat
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.dirname(os.path.abspath(aquastat.__file__)))
+    base = shared_dir(spark)
+    local = base[len("file:"):] if base.startswith("file:") else tempfile.mkdtemp(prefix="aquastat-py-")
+    folder = os.path.join(local, "aquastat-py", uuid.uuid4().hex)
+    os.makedirs(folder, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(folder, "aquastat"), "zip", root_dir=root, base_dir="aquastat")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
