@@ -12,6 +12,7 @@ from aquastat.functions.columns import (
     place_query_last,
     read_number,
     row_hash,
+    short_label,
     top_class_index,
     top_class_name,
 )

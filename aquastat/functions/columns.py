@@ -112,3 +112,11 @@ def class_at(index) -> Column:
 
 def top_class_name(probs) -> Column:
     return class_at(top_class_index(probs))
+
+
+def short_label(c, width: int | None = None) -> Column:
+    """Display label: drops a unit suffix such as ' (mg/l)', or cuts at `width` with an ellipsis."""
+    c = _col(c)
+    if width is None:
+        return F.substring_index(c, " (", 1)
+    return F.when(F.length(c) > width, F.concat(F.substring(c, 1, width), F.lit("..."))).otherwise(c)

@@ -189,7 +189,9 @@ def ablation_comparison(
     for k, removed, kept in _ablation_steps(removal_order(full, MEASUREMENTS)):
         model = full if k == len(MEASUREMENTS) else _forest(train, kept, trees, max_depth)
         forest_r2 = _metrics_row(R.tree_predictions(model, test, kept))["r2"]
-        mlp, _, _ = R.fit_network_regressor(spark, splits, kept, R.SHALLOW, R.shallow_config(SEED, epochs))
+        mlp, _, _ = R.fit_network_regressor(
+            spark, splits, kept, R.SHALLOW, R.shallow_config(SEED, epochs), feature_scaling="standard", target_scaling="minmax"
+        )
         cfg = R.TrainConfig(epochs=epochs, batch_size=32, learning_rate=1e-3, seed=SEED)
         lstm, _ = R.fit_sequence_regressor(spark, splits, kept, cfg, length=1)
         rows.append((k, removed, forest_r2, _metrics_row(mlp)["r2"], _metrics_row(lstm)["r2"]))
@@ -270,7 +272,9 @@ def validation_study(spark: SparkSession, tables_dir: str, region: str = "irelan
         split = split.checkpoint()
         forest = _forest(_split(split, "train"), MEASUREMENTS, trees, max_depth)
         preds = {"forest": R.tree_predictions(forest, _split(split, "test"), MEASUREMENTS)}
-        preds["mlp"], _, _ = R.fit_network_regressor(spark, split, MEASUREMENTS, R.SHALLOW, R.shallow_config(SEED, epochs))
+        preds["mlp"], _, _ = R.fit_network_regressor(
+            spark, split, MEASUREMENTS, R.SHALLOW, R.shallow_config(SEED, epochs), feature_scaling="standard", target_scaling="minmax"
+        )
         cfg = R.TrainConfig(epochs=epochs, batch_size=32, learning_rate=1e-3, patience=10, seed=SEED)
         preds["lstm"], _ = R.fit_sequence_regressor(spark, split, MEASUREMENTS, cfg, length=4)
         for model, p in preds.items():

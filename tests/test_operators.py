@@ -142,3 +142,23 @@ def test_rebalance_caps_majority_classes(spark):
     out = S.rebalance_classes(df, "category", ["Poor"], ["Good"], 50)
     counts = {r["category"]: r["count"] for r in out.groupBy("category").count().collect()}
     assert counts == {"Good": 50, "Poor": 100}
+
+
+def test_raw_durbin_watson(spark):
+    rows = [sample_row(i, date=day(i), score=float(i)) for i in range(1, 6)]
+    r = T.serial_correlation(typed_samples(samples_df(spark, rows)), min_obs=2, centred=False).first()
+    assert r["durbin_watson"] == pytest.approx(4 / 55)
+
+
+def test_measurement_csv_round_trip(spark, tmp_path):
+    from aquastat.sources.csv import MEASUREMENT_HEADERS, read_measurement_csv
+
+    rows = [sample_row(i, date=day(i), score=float(i), station=f"Basin {i}, SITE {i}") for i in range(1, 4)]
+    df = typed_samples(samples_df(spark, rows))
+    names = {v: k for k, v in MEASUREMENT_HEADERS.items()}
+    src = samples_df(spark, rows).select(*[F.col(c).alias(names[c]) for c in MEASUREMENT_HEADERS.values()])
+    src.write.option("header", True).csv(str(tmp_path / "m"))
+    back = typed_samples(read_measurement_csv(spark, str(tmp_path / "m")).withColumn("row_id", F.lit(0).cast("long"))
+                         .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")).withColumn("region", F.lit("ireland")))
+    cols = ["station", "obs_date", *MEASUREMENTS, "score", "category"]
+    assert sorted(back.select(*cols).collect()) == sorted(df.select(*cols).collect())
