@@ -64,13 +64,16 @@ def lines_per_station(df: DataFrame, station: str = "station") -> DataFrame:
 
 def station_count_summary(samples: DataFrame) -> DataFrame:
     """Number of stations and the median, mean and maximum lines per station."""
-    counts = lines_per_station(samples)
-    return counts.agg(
+    from aquastat.operators.statistics import exact_quantiles
+
+    counts = lines_per_station(samples).withColumn("_g", F.lit(0))
+    median = exact_quantiles(counts, ["_g"], "n", {"median_lines": 0.5}).select("_g", F.col("median_lines").cast("double"))
+    summary = counts.groupBy("_g").agg(
         F.count(F.lit(1)).alias("n_stations"),
-        F.median("n").cast("double").alias("median_lines"),
         F.avg("n").alias("mean_lines"),
         F.max("n").alias("max_lines"),
     )
+    return summary.join(median, "_g").select("n_stations", "median_lines", "mean_lines", "max_lines")
 
 
 def dated_scores(samples: DataFrame, target: str = "score") -> DataFrame:

@@ -29,18 +29,18 @@ def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: dict[str,
     counts = vals.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     cum = counts.withColumn("_upto", F.sum("_c").over(w)).withColumn("_below", F.col("_upto") - F.col("_c"))
-    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("n"))
+    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_nn"))
     cum = cum.join(sizes, groups)
     aggs = []
     for name, q in qs.items():
-        p = (F.col("n") - 1) * F.lit(q)
+        p = (F.col("_nn") - 1) * F.lit(q)
         lo, hi = F.floor(p), F.ceil(p)
         aggs += [
             F.max(F.when((F.col("_below") <= lo) & (lo < F.col("_upto")), F.col(value))).alias(f"_{name}_lo"),
             F.max(F.when((F.col("_below") <= hi) & (hi < F.col("_upto")), F.col(value))).alias(f"_{name}_hi"),
             F.max(p - lo).alias(f"_{name}_f"),
         ]
-    out = cum.groupBy(*groups).agg(F.max("n").alias("n"), *aggs)
+    out = cum.groupBy(*groups).agg(F.max("_nn").alias("n"), *aggs)
     return out.select(
         *groups,
         "n",
@@ -102,13 +102,13 @@ def kde_grid(df: DataFrame, groups: list[str], value: str, points: int = 100) ->
     values, not the lines.
     """
     vals = df.where(F.col(value).isNotNull())
+    medians = exact_quantiles(vals, groups, value, {"median": 0.5}).drop("n")
     stats = vals.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
         F.stddev_samp(value).alias("_sd"),
         F.min(value).alias("min"),
         F.max(value).alias("max"),
-        F.median(value).alias("median"),
-    ).where(F.col("_n") >= 2)
+    ).where(F.col("_n") >= 2).join(medians, groups)
     stats = stats.withColumn("_h", F.col("_sd") * F.pow(F.col("_n"), F.lit(-0.2)))
     grid = stats.select(
         *groups, "_n", "_h", "min", "max", "median", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")
