@@ -73,13 +73,40 @@ def _assembled(df: DataFrame, features: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol="_features").transform(df)
 
 
-def tree_estimator(kind: str, seed: int = 42, trees: int = 100, max_depth: int = 12, max_bins: int = 64):
+def _size_mb(text: str) -> float:
+    text = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if text[-1] == "b":
+        text = text[:-1]
+    if text[-1] in units:
+        return float(text[:-1]) * units[text[-1]]
+    return float(text) / (1024 * 1024)
+
+
+def tree_memory_mb(spark: SparkSession) -> int:
+    """Split-statistics memory per task for MLlib trees, sized from the heap per core.
+
+    MLlib's default (256 MB per task) exceeds a small heap shared by many
+    concurrent tasks; a quarter of the heap per core keeps the fit in memory
+    at the cost of more passes over the data for wide tree levels.
+    """
+    sc = spark.sparkContext
+    conf = sc.getConf()
+    if sc.master.startswith("local"):
+        heap, cores = _size_mb(conf.get("spark.driver.memory", "1g")), max(1, sc.defaultParallelism)
+    else:
+        heap, cores = _size_mb(conf.get("spark.executor.memory", "1g")), int(conf.get("spark.executor.cores", "1"))
+    return int(max(16, min(256, heap / (4 * cores))))
+
+
+def tree_estimator(kind: str, seed: int = 42, trees: int = 100, max_depth: int = 12, max_bins: int = 64, memory_mb: int = 256):
     """MLlib tree regressors with the study's settings set explicitly.
 
     tree: one deep squared-error tree; forest: bootstrap forest trying every
     feature at each split; boosted: 100 rounds of depth-6 trees, rate 0.3.
     """
-    common = dict(featuresCol="_features", labelCol="_label", predictionCol="predicted", seed=seed, maxBins=max_bins)
+    common = dict(featuresCol="_features", labelCol="_label", predictionCol="predicted", seed=seed, maxBins=max_bins,
+                  maxMemoryInMB=memory_mb)
     if kind == "tree":
         return DecisionTreeRegressor(maxDepth=max_depth, minInstancesPerNode=1, **common)
     if kind == "forest":
@@ -93,6 +120,7 @@ def tree_estimator(kind: str, seed: int = 42, trees: int = 100, max_depth: int =
 
 def fit_tree_model(train: DataFrame, features: list[str], kind: str, target: str = TARGET, **kw):
     data = _assembled(train, features).withColumn("_label", F.col(target))
+    kw.setdefault("memory_mb", tree_memory_mb(train.sparkSession))
     return tree_estimator(kind, **kw).fit(data)
 
 
