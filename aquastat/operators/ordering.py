@@ -65,15 +65,6 @@ def global_position(
     )
 
 
-def first_n_in_order(df: DataFrame, order: list, count_expr: Column, label_in: str, label_out: str, name: str) -> DataFrame:
-    """Labels the first `count_expr` rows of `order` with label_in, the rest label_out."""
-    pos = global_position(df, order, name="_pos")
-    total = pos.agg(F.count(F.lit(1)).alias("_total"))
-    return pos.crossJoin(F.broadcast(total)).withColumn(
-        name, F.when(F.col("_pos") < count_expr, F.lit(label_in)).otherwise(F.lit(label_out))
-    )
-
-
 def hash_order(key: str, seed: int) -> Column:
     """Seeded shuffle order: md5 of 'seed:key'."""
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))

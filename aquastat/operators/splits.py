@@ -8,7 +8,7 @@ flips as in randomSplit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aquastat.functions import row_hash
@@ -58,12 +58,15 @@ def ordered_tail_split(df: DataFrame, order: list, keep: float = 0.85, head: str
 
 
 def cap_per_class(df: DataFrame, label: str, cap: int, seed: int = 42, key: str = "row_id") -> DataFrame:
-    """Exactly min(count, cap) rows of each class, drawn without replacement by seeded hash."""
+    """Exactly min(count, cap) rows of each class, drawn without replacement by seeded hash.
+
+    The rank filter lets Spark cut each class to `cap` rows inside every map
+    task before the shuffle (a window group limit), so a large class never
+    travels whole to one task.
+    """
+    w = Window.partitionBy(label).orderBy("_h", key)
     keyed = df.withColumn("_h", row_hash(key, seed))
-    pos = global_position(keyed, [label, "_h", key], name="_pos")
-    first = pos.groupBy(label).agg(F.min("_pos").alias("_first"))
-    # One row per class.
-    return pos.join(F.broadcast(first), label).where(F.col("_pos") - F.col("_first") < cap).drop("_h", "_pos", "_first")
+    return keyed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= cap).drop("_h", "_r")
 
 
 def rebalance_classes(df: DataFrame, label: str, minority: list[str], majority: list[str], cap: int, seed: int = 42) -> DataFrame:

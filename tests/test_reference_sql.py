@@ -9,7 +9,7 @@ from aquastat.plans import jobs
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
-SCALES = ["sf0.001", "odd"]
+SCALES = os.environ.get("AQUASTAT_TEST_SCALES", "sf0.001,odd").split(",")
 
 
 @pytest.mark.parametrize("scale", SCALES)
