@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -11,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquastat.config import MEASUREMENTS, SEED, TARGET
-from aquastat.functions import row_hash
 from aquastat.operators import regression as R
 from aquastat.operators import spatial as G
 from aquastat.operators import splits as S
@@ -19,12 +17,10 @@ from aquastat.operators import stations as ST
 from aquastat.operators.cleaning import iqr_filter_joint
 from aquastat.operators.neural import NeuralRegressionModel, history_frame
 from aquastat.operators.ordering import global_position
-from aquastat.operators.scaling import MinMaxScale, MinMaxScaleModel, StandardScale
+from aquastat.operators.scaling import MinMaxScale, StandardScale
 from aquastat.plans.preparation import clean_and_split
-from aquastat.session import new_output_dir
-from aquastat.session import shared_dir
-from aquastat.sources.tables import samples
-from aquastat.sources.tables import site_coords
+from aquastat.session import new_output_dir, shared_dir
+from aquastat.sources.tables import samples, site_coords
 from aquastat.sources.writers import write_csv
 
 

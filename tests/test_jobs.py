@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aquastat.config import MEASUREMENTS
-from aquastat.plans import ingestion, preparation, profiles, stations, streams
+from aquastat.plans import ingestion, preparation, profiles, stations
 from aquastat.sources import ingest as I
 from aquastat.sources.tables import SAMPLES_SCHEMA, read_table, samples
 from aquastat.streaming import aggregates as A

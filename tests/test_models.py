@@ -6,7 +6,6 @@ import tempfile
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.sql import functions as F
 
 from aquastat.config import MEASUREMENTS, TARGET
 from aquastat.operators import spatial as G

@@ -1,6 +1,5 @@
 """Hand-sized cases that separate look-alike operators, and exact checks without SQL."""
 
-import math
 
 import numpy as np
 import pandas as pd
