@@ -125,14 +125,14 @@ def station_timeline(samples: DataFrame) -> DataFrame:
     )
 
 
-def coverage(total: DataFrame, kept: DataFrame, level: str) -> DataFrame:
+def coverage(total: DataFrame, kept: DataFrame, level: str, kept_name: str = "located") -> DataFrame:
     """Rows kept, lost and share kept, given the full and the kept rows."""
     t = total.agg(F.count(F.lit(1)).alias("total"))
-    k = kept.agg(F.count(F.lit(1)).alias("located"))
+    k = kept.agg(F.count(F.lit(1)).alias(kept_name))
     return t.crossJoin(k).select(
         F.lit(level).alias("level"),
         "total",
-        "located",
-        (F.col("total") - F.col("located")).alias("lost"),
-        F.try_divide(F.col("located"), F.col("total")).alias("share"),
+        kept_name,
+        (F.col("total") - F.col(kept_name)).alias("lost"),
+        F.try_divide(F.col(kept_name), F.col("total")).alias("share"),
     )

@@ -83,4 +83,6 @@ JOBS = {
     "score_with_saved_regressor": models.score_with_saved_regressor,
     "ireland_regressor_study": models.ireland_regressor_study,
     "classify_region": models.classify_region,
+    "cleaning_report": preparation.cleaning_report,
+    "geocode_report": stations.geocode_report,
 }

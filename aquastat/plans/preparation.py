@@ -52,7 +52,7 @@ def clean_report(s: DataFrame) -> DataFrame:
     """Rows kept, lost and share kept by the sequential fences."""
     scored = s.where(F.col(TARGET).isNotNull())
     kept, _ = clean_samples(s)
-    return coverage(scored, kept, "rows")
+    return coverage(scored, kept, "rows", "kept")
 
 
 def clean_and_split_samples(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,3 +139,8 @@ def pca_projection(spark: SparkSession, tables_dir: str, region: str = "ireland"
     return z.select(
         "row_id", *proj, *[F.lit(float(shares[c])).alias(f"share{c + 1}") for c in range(k)]
     )
+
+
+def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored lines kept, lost and share kept by the sequential interquartile fences."""
+    return clean_report(samples(spark, tables_dir))
