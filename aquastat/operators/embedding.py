@@ -1,0 +1,441 @@
+"""Two-dimensional t-SNE embedding as Spark jobs.
+
+The affinities are the sparse ones of van der Maaten (2014): each point's
+conditional distribution covers its k = 3 * perplexity + 1 nearest
+neighbours, with a Gaussian width found by bisection so that the entropy
+equals log(perplexity). The two directions are then summed and normalised over
+all pairs. The work is laid out for a cluster:
+
+- Neighbours are exact and found tile by tile. Points are hashed into blocks
+  of about `block_size`, and each (query block, reference block) tile is one
+  task that builds its distance block with NumPy and keeps the k nearest per
+  query point. A window group limit then keeps the k nearest over all tiles,
+  cutting candidates inside each map task before the shuffle.
+- Attraction is summed exactly over the neighbour edges at every iteration.
+  The edge table is partitioned by point once, and the current positions
+  keep the same partitioning, so joining them moves no edges. Neighbour
+  positions are broadcast only while the position table is under Spark's
+  broadcast threshold; beyond that they arrive by a shuffle join.
+- Repulsion needs kernel sums over all pairs. These are evaluated on a grid,
+  in the manner of Linderman et al. (2019). Points spread unit and coordinate
+  charges to the four corners of their grid cell (one grouped aggregate of at
+  most max_nodes squared rows), the driver convolves that bounded grid with
+  the Cauchy kernels by FFT, and executors interpolate the potentials back.
+  Each point's own share of the spread charge is removed exactly.
+- The optimiser is gradient descent with momentum and per-coordinate gains:
+  `exploration` iterations with the affinities multiplied by `exaggeration`
+  and momentum 0.5, then momentum 0.8. The learning rate is
+  max(n / exaggeration / 4, 50), and the start is the two leading principal
+  components scaled so the first has deviation 1e-4.
+
+The edge table and every iteration's positions are written as tables in the
+shared checkpoint folder. Positions appear twice in the next iteration's plan
+(as the point and as its neighbours), so any lineage kept from one iteration
+to the next would double in size each time. A written state keeps each plan
+one iteration deep, and a lost executor costs at most one iteration.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+import re
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+from aquastat.session import new_output_dir, ship_package
+
+STATE_SCHEMA = "i long, y0 double, y1 double, u0 double, u1 double, g0 double, g1 double"
+
+
+def neighbour_count(n: int, perplexity: float) -> int:
+    """Neighbours per point: 3 * perplexity + 1, or every other point if fewer."""
+    return max(0, min(n - 1, int(3.0 * perplexity + 1)))
+
+
+def _knn_tile_kernel(k: int, dims: int):
+    """NumPy kernel for one tile: the k nearest reference points of each query point."""
+
+    def kernel(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        q = pdf[pdf["_role"] == 0]
+        r = pdf[pdf["_role"] == 1].sort_values("i", kind="stable")
+        empty = pd.DataFrame({"i": pd.Series(dtype="int64"), "j": pd.Series(dtype="int64"), "d2": pd.Series(dtype="float64")})
+        if q.empty or r.empty:
+            return empty
+        xq = np.stack(q["x"].to_numpy()).astype(np.float64).reshape(len(q), dims)
+        xr = np.stack(r["x"].to_numpy()).astype(np.float64).reshape(len(r), dims)
+        qi = q["i"].to_numpy(np.int64)
+        rj = r["i"].to_numpy(np.int64)
+        d2 = ((xq[:, None, :] - xr[None, :, :]) ** 2).sum(axis=2)
+        d2[qi[:, None] == rj[None, :]] = np.inf
+        take = min(k, len(r))
+        # A stable sort keeps ties in reference-key order, the order of the final cut.
+        order = np.argsort(d2, axis=1, kind="stable")[:, :take]
+        dist = np.take_along_axis(d2, order, axis=1)
+        keep = np.isfinite(dist)
+        return pd.DataFrame({
+            "i": np.repeat(qi, take)[keep.ravel()],
+            "j": rj[order].ravel()[keep.ravel()],
+            "d2": dist.ravel()[keep.ravel()],
+        })
+
+    return kernel
+
+
+def knn_edges(points: DataFrame, cols: list[str], k: int, n: int, block_size: int = 512) -> DataFrame:
+    """Exact k nearest neighbours under squared Euclidean distance.
+
+    points: (i long, *cols) with unique i. Returns (i, j, d2): for each point
+    its k nearest other points, ties broken by the smaller j.
+    """
+    ship_package(points.sparkSession)
+    if k <= 0:
+        return points.sparkSession.createDataFrame([], "i long, j long, d2 double")
+    nb = max(1, math.ceil(n / block_size))
+    blocks = points.select(
+        F.col("i").cast("long").alias("i"),
+        F.array(*[F.col(c).cast("double") for c in cols]).alias("x"),
+        F.pmod(F.xxhash64("i"), F.lit(nb)).alias("_b"),
+    )
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(nb - 1).cast("long")))
+    query = blocks.select("i", "x", F.col("_b").alias("_qb"), other.alias("_rb"), F.lit(0).alias("_role"))
+    ref = blocks.select("i", "x", other.alias("_qb"), F.col("_b").alias("_rb"), F.lit(1).alias("_role"))
+    tiles = query.unionByName(ref)
+    cands = tiles.groupBy("_qb", "_rb").applyInPandas(_knn_tile_kernel(k, len(cols)), "i long, j long, d2 double")
+    w = Window.partitionBy("i").orderBy("d2", "j")
+    return cands.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+
+
+def calibrate_rows(d2: np.ndarray, perplexity: float, steps: int = 100, tol: float = 1e-5) -> np.ndarray:
+    """Conditional probabilities exp(-beta * d2) / sum, with beta bisected per row.
+
+    Rows are padded with +inf where a point has fewer neighbours. Each row's
+    beta is searched until the entropy is within `tol` of log(perplexity).
+    """
+    rows = d2.shape[0]
+    beta = np.ones(rows)
+    lo = np.full(rows, -np.inf)
+    hi = np.full(rows, np.inf)
+    target = math.log(perplexity)
+    done = np.zeros(rows, dtype=bool)
+    p = np.zeros_like(d2)
+    finite = np.isfinite(d2)
+    dz = np.where(finite, d2, 0.0)
+    for _ in range(steps):
+        p_new = np.where(finite, np.exp(-dz * beta[:, None]), 0.0)
+        s = p_new.sum(axis=1)
+        s = np.where(s == 0.0, 1e-8, s)
+        p_new = p_new / s[:, None]
+        entropy = np.log(s) + beta * (dz * p_new).sum(axis=1)
+        p = np.where(done[:, None], p, p_new)
+        diff = entropy - target
+        done = done | (np.abs(diff) <= tol)
+        if done.all():
+            break
+        up = (diff > 0) & ~done
+        down = (diff <= 0) & ~done
+        lo = np.where(up, beta, lo)
+        beta_up = np.where(np.isinf(hi), beta * 2.0, (beta + hi) / 2.0)
+        hi = np.where(down, beta, hi)
+        beta_down = np.where(np.isinf(lo), beta / 2.0, (beta + lo) / 2.0)
+        beta = np.where(up, beta_up, np.where(down, beta_down, beta))
+    return p
+
+
+def _calibrate_udf(perplexity: float):
+    @pandas_udf("array<double>")
+    def calibrate(d2: pd.Series) -> pd.Series:
+        width = max((len(a) for a in d2), default=0)
+        mat = np.full((len(d2), width), np.inf)
+        for r, a in enumerate(d2):
+            mat[r, : len(a)] = a
+        p = calibrate_rows(mat, perplexity)
+        return pd.Series([p[r, : len(a)] for r, a in enumerate(d2)])
+
+    return calibrate
+
+
+def joint_affinities(knn: DataFrame, perplexity: float) -> DataFrame:
+    """Symmetric joint probabilities (i, j, p) over the neighbour edges, summing to 1."""
+    rows = knn.groupBy("i").agg(F.sort_array(F.collect_list(F.struct("d2", "j"))).alias("_nb"))
+    cond = rows.select(
+        "i", F.col("_nb.j").alias("_js"), _calibrate_udf(perplexity)(F.col("_nb.d2")).alias("_ps")
+    ).select("i", F.explode(F.arrays_zip("_js", "_ps")).alias("_e")).select(
+        "i", F.col("_e._js").alias("j"), F.col("_e._ps").alias("p")
+    )
+    both = cond.unionByName(cond.select(F.col("j").alias("i"), F.col("i").alias("j"), "p"))
+    summed = both.groupBy("i", "j").agg(F.sum("p").alias("p"))
+    total = summed.agg(F.sum("p").alias("_tot"))
+    return summed.crossJoin(F.broadcast(total)).select("i", "j", (F.col("p") / F.greatest(F.col("_tot"), F.lit(1e-300))).alias("p"))
+
+
+# Grid evaluation of the repulsive kernel sums.
+#
+# Grid nodes sit on the lattice (h * gx, h * gy) for integers gx, gy, so a
+# point's cell is known without first scanning for the extent: one grouped
+# aggregate returns the charge of every occupied node, and the occupied range
+# is the extent. The spacing h follows the previous extent so that at most
+# max_nodes nodes span the embedding, and at least min_nodes while it is small.
+
+
+def lattice_spacing(width: float, spacing: float, min_nodes: int, max_nodes: int) -> float:
+    """Node spacing: `spacing`, refined for a small embedding, coarsened for a wide one."""
+    width = max(width, 1e-12)
+    return max(min(spacing, width / (min_nodes - 3)), width / (max_nodes - 3))
+
+
+def _kernels(h: float, nx: int, ny: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cauchy kernel 1/(1+d^2) and its square on all node offsets, in FFT wrap order."""
+    ox = np.arange(2 * nx)
+    ox = np.where(ox < nx, ox, ox - 2 * nx) * h
+    oy = np.arange(2 * ny)
+    oy = np.where(oy < ny, oy, oy - 2 * ny) * h
+    k1 = 1.0 / (1.0 + ox[:, None] ** 2 + oy[None, :] ** 2)
+    return k1, k1 * k1
+
+
+def convolve_charges(charges: dict[str, np.ndarray], h: float) -> dict[str, np.ndarray]:
+    """Potentials on the grid: phi1 = K1 * q, and K2 convolved with q, qx and qy."""
+    nx, ny = charges["q"].shape
+    shape = (2 * nx, 2 * ny)
+    k1, k2 = _kernels(h, nx, ny)
+    f1 = np.fft.rfft2(k1)
+    f2 = np.fft.rfft2(k2)
+
+    def conv(fk, q):
+        return np.fft.irfft2(np.fft.rfft2(q, s=shape) * fk, s=shape)[:nx, :ny]
+
+    return {
+        "phi1": conv(f1, charges["q"]),
+        "psi1": conv(f2, charges["q"]),
+        "psix": conv(f2, charges["qx"]),
+        "psiy": conv(f2, charges["qy"]),
+    }
+
+
+def self_interaction(fx, fy, k_h: float, k_diag: float):
+    """A point's own spread charge seen through the same bilinear weights."""
+    sx_same = (1 - fx) ** 2 + fx ** 2
+    sx_diff = 2 * (1 - fx) * fx
+    sy_same = (1 - fy) ** 2 + fy ** 2
+    sy_diff = 2 * (1 - fy) * fy
+    return sx_same * sy_same + (sx_diff * sy_same + sx_same * sy_diff) * k_h + sx_diff * sy_diff * k_diag
+
+
+class Grid:
+    """Charges of one position table on the lattice of spacing h, and their potentials."""
+
+    def __init__(self, state: DataFrame, h: float):
+        self.h = h
+        tx = F.col("y0") / F.lit(h)
+        ty = F.col("y1") / F.lit(h)
+        base = state.select(
+            "y0", "y1", F.floor(tx).alias("_ix"), (tx - F.floor(tx)).alias("_fx"),
+            F.floor(ty).alias("_iy"), (ty - F.floor(ty)).alias("_fy"),
+        )
+        k_h, k_diag = 1.0 / (1.0 + h * h), 1.0 / (1.0 + 2 * h * h)
+        base = base.withColumn("_self", self_interaction(F.col("_fx"), F.col("_fy"), k_h, k_diag))
+        corners = F.array(*[
+            F.struct(
+                (F.col("_ix") + dx).alias("gx"), (F.col("_iy") + dy).alias("gy"),
+                ((F.col("_fx") if dx else 1 - F.col("_fx")) * (F.col("_fy") if dy else 1 - F.col("_fy"))).alias("w"),
+            )
+            for dx in (0, 1) for dy in (0, 1)
+        ])
+        spread = base.select("y0", "y1", "_self", F.explode(corners).alias("_c"))
+        rows = spread.groupBy(F.col("_c.gx").alias("gx"), F.col("_c.gy").alias("gy")).agg(
+            F.sum("_c.w").alias("q"), F.sum(F.col("_c.w") * F.col("y0")).alias("qx"),
+            F.sum(F.col("_c.w") * F.col("y1")).alias("qy"), F.sum(F.col("_c.w") * F.col("_self")).alias("s"),
+        ).toPandas()
+        gx = rows["gx"].to_numpy(np.int64)
+        gy = rows["gy"].to_numpy(np.int64)
+        self.gx0, self.gy0 = int(gx.min()), int(gy.min())
+        shape = (int(gx.max()) - self.gx0 + 1, int(gy.max()) - self.gy0 + 1)
+        charges = {}
+        for name in ("q", "qx", "qy"):
+            charges[name] = np.zeros(shape)
+            np.add.at(charges[name], (gx - self.gx0, gy - self.gy0), rows[name].to_numpy(np.float64))
+        self.potentials = convolve_charges(charges, h)
+        self.z = max(float((charges["q"] * self.potentials["phi1"]).sum()) - float(rows["s"].sum()), 1e-300)
+        # Extent of the points: occupied nodes span one cell beyond them.
+        self.width = max(shape) * h
+
+
+def interpolate(grid: np.ndarray, gx0: int, gy0: int, h: float, y0: np.ndarray, y1: np.ndarray) -> np.ndarray:
+    """Bilinear interpolation of a node array at points, with the spreading weights."""
+    tx, ty = y0 / h, y1 / h
+    ix, iy = np.floor(tx), np.floor(ty)
+    fx, fy = tx - ix, ty - iy
+    ix = np.clip(ix.astype(np.int64) - gx0, 0, grid.shape[0] - 2) if grid.shape[0] > 1 else np.zeros(len(y0), np.int64)
+    iy = np.clip(iy.astype(np.int64) - gy0, 0, grid.shape[1] - 2) if grid.shape[1] > 1 else np.zeros(len(y1), np.int64)
+    g = np.pad(grid, ((0, max(0, 2 - grid.shape[0])), (0, max(0, 2 - grid.shape[1]))))
+    return (
+        g[ix, iy] * (1 - fx) * (1 - fy) + g[ix + 1, iy] * fx * (1 - fy)
+        + g[ix, iy + 1] * (1 - fx) * fy + g[ix + 1, iy + 1] * fx * fy
+    )
+
+
+def _update_kernel(pot, gx0: int, gy0: int, h: float, z: float, exaggeration: float, momentum: float, rate: float, min_gain: float):
+    def update(batches):
+        grids = pot.value
+        for b in batches:
+            py0 = b["y0"].to_numpy()
+            py1 = b["y1"].to_numpy()
+            psi1 = interpolate(grids["psi1"], gx0, gy0, h, py0, py1)
+            psix = interpolate(grids["psix"], gx0, gy0, h, py0, py1)
+            psiy = interpolate(grids["psiy"], gx0, gy0, h, py0, py1)
+            out = {"i": b["i"].to_numpy()}
+            for axis, pos, psi, attr in ((0, py0, psix, b["a0"]), (1, py1, psiy, b["a1"])):
+                grad = 4.0 * (exaggeration * attr.to_numpy() - (pos * psi1 - psi) / z)
+                upd = b[f"u{axis}"].to_numpy()
+                gain = b[f"g{axis}"].to_numpy()
+                grow = upd * grad < 0.0
+                gain = np.maximum(np.where(grow, gain + 0.2, gain * 0.8), min_gain)
+                upd = momentum * upd - rate * gain * grad
+                out[f"y{axis}"] = pos + upd
+                out[f"u{axis}"] = upd
+                out[f"g{axis}"] = gain
+            yield pd.DataFrame(out)[["i", "y0", "y1", "u0", "u1", "g0", "g1"]]
+
+    return update
+
+
+def pca_start(points: DataFrame, cols: list[str], comps: np.ndarray) -> DataFrame:
+    """Start positions: centred points on two leading components (columns of comps), first deviation 1e-4."""
+    means = points.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    proj = [
+        sum((F.col(c) - float(means[c] or 0.0)) * float(comps[m, a]) for m, c in enumerate(cols)).alias(f"y{a}")
+        for a in range(2)
+    ]
+    start = points.select("i", *proj)
+    sd = start.agg(F.stddev_pop("y0").alias("sd")).first()["sd"] or 0.0
+    scale = 1e-4 / sd if sd > 0 else 1.0
+    return start.select(
+        "i", (F.col("y0") * scale).alias("y0"), (F.col("y1") * scale).alias("y1"),
+        F.lit(0.0).alias("u0"), F.lit(0.0).alias("u1"), F.lit(1.0).alias("g0"), F.lit(1.0).alias("g1"),
+    )
+
+
+def broadcast_limit(spark) -> int:
+    """Spark's broadcast join threshold in bytes; -1 when broadcasting is off."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold")).strip().lower()
+    units = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    m = re.fullmatch(r"(-?\d+)\s*([a-z]*)", text)
+    if not m or m.group(2) not in units:
+        return 10 << 20
+    return int(m.group(1)) * units[m.group(2)]
+
+
+def optimise(
+    edges: DataFrame,
+    start: DataFrame,
+    n: int,
+    work_dir: str,
+    iterations: int = 1000,
+    exaggeration: float = 12.0,
+    exploration: int = 250,
+    spacing: float = 0.3,
+    min_nodes: int = 32,
+    max_nodes: int = 512,
+    min_gain: float = 0.01,
+) -> DataFrame:
+    """Runs the gradient descent and returns the final state (i, y0, y1, u0, u1, g0, g1).
+
+    Each iteration reads the previous positions from work_dir and writes the
+    next ones there, so plans stay one iteration deep.
+    """
+    spark = edges.sparkSession
+    ship_package(spark)
+    sc = spark.sparkContext
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Neighbour positions are three numbers per point, broadcast only under the threshold.
+    broadcast_neighbours = 0 <= n * 24 <= broadcast_limit(spark)
+    rate = max(n / exaggeration / 4.0, 50.0)
+    # Edges are bucketed by point once, so each iteration moves positions, never edges.
+    table = f"tsne_edges_{os.path.basename(work_dir)}"
+    edges.write.bucketBy(partitions, "i").mode("overwrite").option("path", f"{work_dir}/edges").saveAsTable(table)
+    edges = spark.table(table)
+    path = f"{work_dir}/state-0"
+    start.write.mode("overwrite").parquet(path)
+    state = spark.read.parquet(path)
+    width = 1e-3
+    for it in range(iterations):
+        grid = Grid(state, lattice_spacing(width, spacing, min_nodes, max_nodes))
+        if grid.width > grid.h * (max_nodes - 1):
+            grid = Grid(state, lattice_spacing(grid.width, spacing, min_nodes, max_nodes))
+        width = grid.width
+        pot = sc.broadcast({k: grid.potentials[k] for k in ("psi1", "psix", "psiy")})
+        exag = exaggeration if it < exploration else 1.0
+        momentum = 0.5 if it < exploration else 0.8
+        nb = state.select(F.col("i").alias("j"), F.col("y0").alias("_yj0"), F.col("y1").alias("_yj1"))
+        if broadcast_neighbours:
+            nb = F.broadcast(nb)
+        joined = edges.join(state, "i").join(nb, "j")
+        dx = F.col("y0") - F.col("_yj0")
+        dy = F.col("y1") - F.col("_yj1")
+        w = F.col("p") / (1.0 + dx * dx + dy * dy)
+        attr = joined.groupBy("i").agg(
+            F.any_value("y0").alias("y0"), F.any_value("y1").alias("y1"),
+            F.any_value("u0").alias("u0"), F.any_value("u1").alias("u1"),
+            F.any_value("g0").alias("g0"), F.any_value("g1").alias("g1"),
+            F.sum(w * dx).alias("a0"), F.sum(w * dy).alias("a1"),
+        )
+        new_state = attr.mapInPandas(
+            _update_kernel(pot, grid.gx0, grid.gy0, grid.h, grid.z, exag, momentum, rate, min_gain), STATE_SCHEMA
+        )
+        path = f"{work_dir}/state-{it + 1}"
+        new_state.write.mode("overwrite").parquet(path)
+        pot.unpersist()
+        state = spark.read.parquet(path)
+        if it >= 1:
+            _remove(spark, f"{work_dir}/state-{it - 1}")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    return state
+
+
+def _remove(spark, path: str) -> None:
+    """Deletes a folder this job wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def kl_divergence(edges: DataFrame, state: DataFrame, spacing: float = 0.3, min_nodes: int = 32, max_nodes: int = 512) -> float:
+    """KL(P || Q) over the neighbour edges, with Q's normaliser from the grid."""
+    b = state.agg(F.max("y0") - F.min("y0"), F.max("y1") - F.min("y1")).first()
+    grid = Grid(state, lattice_spacing(max(b[0], b[1]), spacing, min_nodes, max_nodes))
+    nb = state.select(F.col("i").alias("j"), F.col("y0").alias("_yj0"), F.col("y1").alias("_yj1"))
+    e = edges.join(state.select("i", "y0", "y1"), "i").join(nb, "j")
+    q = 1.0 / (1.0 + (F.col("y0") - F.col("_yj0")) ** 2 + (F.col("y1") - F.col("_yj1")) ** 2) / F.lit(grid.z)
+    tiny = 1.1754943508222875e-38
+    kl = e.agg(F.sum(F.col("p") * F.log(F.greatest(F.col("p"), F.lit(tiny)) / F.greatest(q, F.lit(tiny))))).first()[0]
+    return float(kl or 0.0)
+
+
+def tsne(
+    points: DataFrame,
+    cols: list[str],
+    comps: np.ndarray,
+    perplexity: float = 40.0,
+    iterations: int = 1000,
+    exaggeration: float = 12.0,
+    exploration: int = 250,
+    block_size: int = 512,
+    **options,
+) -> DataFrame:
+    """t-SNE of points (i long unique, *cols) into (i, x, y), started from the components comps."""
+    n = points.count()
+    if n == 0:
+        return points.sparkSession.createDataFrame([], "i long, x double, y double")
+    start = pca_start(points, cols, comps)
+    if n == 1:
+        return start.select("i", F.col("y0").alias("x"), F.col("y1").alias("y"))
+    knn = knn_edges(points, cols, neighbour_count(n, perplexity), n, block_size)
+    edges = joint_affinities(knn, perplexity)
+    work_dir = new_output_dir(points.sparkSession, "tsne")
+    state = optimise(edges, start, n, work_dir, iterations, exaggeration, exploration, **options)
+    return state.select("i", F.col("y0").alias("x"), F.col("y1").alias("y"))

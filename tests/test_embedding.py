@@ -1,0 +1,129 @@
+"""The distributed t-SNE against a brute-force NumPy version on small built inputs."""
+
+import math
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from aquastat.operators import embedding as E
+from tests.tsne_exact import exact_knn, exact_tsne, joint_p, kl
+
+
+def _points(spark, x, ids):
+    rows = [(int(i), *map(float, v)) for i, v in zip(ids, x)]
+    cols = [f"m{c}" for c in range(x.shape[1])]
+    return spark.createDataFrame(rows, ["i", *cols]), cols
+
+
+def _clusters(seed=3, per=25, dims=4):
+    rng = np.random.default_rng(seed)
+    centres = rng.normal(size=(3, dims)) * 6
+    x = np.concatenate([c + rng.normal(size=(per, dims)) for c in centres])
+    # Odd rows: an exact duplicate and a far outlier.
+    x = np.concatenate([x, x[:1], np.full((1, dims), 40.0)])
+    ids = rng.permutation(len(x)) * 7 + 11
+    return x, ids
+
+
+def test_tiled_neighbours_equal_brute_force(spark):
+    x, ids = _clusters()
+    pts, cols = _points(spark, x, ids)
+    k = 9
+    got = E.knn_edges(pts, cols, k, len(x), block_size=16).toPandas().sort_values(["i", "d2", "j"])
+    order, d2 = exact_knn(x, ids, k)
+    want = {(int(ids[r]), int(ids[c])): d for r in range(len(x)) for c, d in zip(order[r], d2[r])}
+    assert len(got) == len(x) * k
+    assert {(int(a), int(b)) for a, b in zip(got["i"], got["j"])} == set(want)
+    for a, b, d in zip(got["i"], got["j"], got["d2"]):
+        assert d == pytest.approx(want[(int(a), int(b))], rel=1e-12, abs=1e-12)
+
+
+def test_calibration_reaches_the_perplexity():
+    rng = np.random.default_rng(0)
+    d2 = rng.gamma(2.0, 3.0, size=(50, 30))
+    d2[:5, 20:] = np.inf
+    p = E.calibrate_rows(d2, 8.0)
+    assert np.allclose(p.sum(1), 1.0)
+    ent = -(np.where(p > 0, p * np.log(np.where(p > 0, p, 1)), 0)).sum(1)
+    assert np.allclose(ent, math.log(8.0), atol=1e-4)
+    assert (p[:5, 20:] == 0).all()
+
+
+def test_joint_affinities_equal_brute_force(spark):
+    x, ids = _clusters()
+    pts, cols = _points(spark, x, ids)
+    perp = 5.0
+    knn = E.knn_edges(pts, cols, E.neighbour_count(len(x), perp), len(x), block_size=16)
+    got = E.joint_affinities(knn, perp).toPandas()
+    want = joint_p(x, ids, perp)
+    pos = {int(v): r for r, v in enumerate(ids)}
+    dense = np.zeros_like(want)
+    for a, b, p in zip(got["i"], got["j"], got["p"]):
+        dense[pos[int(a)], pos[int(b)]] = p
+    assert np.allclose(dense, want, atol=1e-9)
+    assert got["p"].sum() == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("scale", [1e-3, 0.5, 5.0, 40.0])
+def test_grid_repulsion_close_to_all_pairs(spark, scale):
+    rng = np.random.default_rng(1)
+    y = rng.normal(size=(300, 2)) * scale
+    state = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(y)], "i long, y0 double, y1 double")
+    width = float(np.ptp(y, axis=0).max())
+    grid = E.Grid(state, E.lattice_spacing(width, 0.3, 32, 512))
+    diff = y[:, None, :] - y[None, :, :]
+    k1 = 1.0 / (1.0 + (diff ** 2).sum(-1))
+    np.fill_diagonal(k1, 0.0)
+    z = k1.sum()
+    rep = ((k1 * k1)[:, :, None] * diff).sum(1) / z
+    pot = grid.potentials
+    psi1 = E.interpolate(pot["psi1"], grid.gx0, grid.gy0, grid.h, y[:, 0], y[:, 1])
+    got = np.stack([
+        y[:, 0] * psi1 - E.interpolate(pot["psix"], grid.gx0, grid.gy0, grid.h, y[:, 0], y[:, 1]),
+        y[:, 1] * psi1 - E.interpolate(pot["psiy"], grid.gx0, grid.gy0, grid.h, y[:, 0], y[:, 1]),
+    ], 1) / grid.z
+    assert grid.z == pytest.approx(z, rel=0.02)
+    assert np.linalg.norm(got - rep) / np.linalg.norm(rep) < 0.1
+
+
+def test_embedding_tracks_brute_force(spark):
+    x, ids = _clusters()
+    pts, cols = _points(spark, x, ids)
+    perp, iters, explore = 5.0, 40, 20
+    comps = np.linalg.eigh(np.cov((x - x.mean(0)).T, bias=True))[1][:, ::-1][:, :2]
+    got = E.tsne(pts, cols, comps, perplexity=perp, iterations=iters, exploration=explore).toPandas()
+    start = (x - x.mean(0)) @ comps
+    start = start / start[:, 0].std() * 1e-4
+    want, p = exact_tsne(x, ids, start, perplexity=perp, iterations=iters, exploration=explore)
+    pos = {int(v): r for r, v in enumerate(ids)}
+    y = np.zeros_like(want)
+    for i, a, b in zip(got["i"], got["x"], got["y"]):
+        y[pos[int(i)]] = (a, b)
+    assert len(got) == len(x)
+    assert np.isfinite(y).all()
+    # The grid approximates repulsion only, so the objective reached matches the exact run.
+    assert kl(y, p) == pytest.approx(kl(want, p), rel=0.1, abs=0.05)
+
+
+def test_embedding_keeps_clusters_apart(spark):
+    x, ids = _clusters(seed=5, per=30)
+    pts, cols = _points(spark, x, ids)
+    comps = np.linalg.eigh(np.cov((x - x.mean(0)).T, bias=True))[1][:, ::-1][:, :2]
+    got = E.tsne(pts, cols, comps, perplexity=8.0, iterations=60, exploration=30).toPandas()
+    label = {int(v): r // 30 for r, v in enumerate(ids[:90])}
+    sub = got[got["i"].isin(list(label))]
+    y = sub[["x", "y"]].to_numpy()
+    lab = np.array([label[int(i)] for i in sub["i"]])
+    d = ((y[:, None] - y[None]) ** 2).sum(-1)
+    np.fill_diagonal(d, np.inf)
+    nearest = np.argsort(d, 1)[:, :5]
+    assert (lab[nearest] == lab[:, None]).mean() > 0.95
+
+
+def test_single_point_and_empty(spark):
+    pts = spark.createDataFrame([(5, 1.0, 2.0)], "i long, m0 double, m1 double")
+    out = E.tsne(pts, ["m0", "m1"], np.eye(2)).collect()
+    assert [r["i"] for r in out] == [5]
+    empty = pts.where(F.lit(False))
+    assert E.tsne(empty, ["m0", "m1"], np.eye(2)).count() == 0

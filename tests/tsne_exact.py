@@ -1,0 +1,67 @@
+"""Brute-force t-SNE in NumPy: exact neighbours, exact all-pairs gradient.
+
+Used by the tests as the yardstick for the distributed embedding; it follows
+the same affinities and optimiser, with every kernel sum taken over all pairs.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+from aquastat.operators.embedding import calibrate_rows, neighbour_count
+
+
+def exact_knn(x: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and squared distances of the k nearest others, ties by smaller id."""
+    d2 = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
+    np.fill_diagonal(d2, np.inf)
+    order = np.lexsort((np.broadcast_to(ids, d2.shape), d2), axis=1)[:, :k]
+    return order, np.take_along_axis(d2, order, 1)
+
+
+def joint_p(x: np.ndarray, ids: np.ndarray, perplexity: float) -> np.ndarray:
+    n = len(x)
+    order, d2 = exact_knn(x, ids, neighbour_count(n, perplexity))
+    cond = calibrate_rows(d2, perplexity)
+    p = np.zeros((n, n))
+    np.put_along_axis(p, order, cond, 1)
+    p = p + p.T
+    return p / max(p.sum(), 1e-300)
+
+
+def exact_gradient(y: np.ndarray, p: np.ndarray, exaggeration: float) -> np.ndarray:
+    diff = y[:, None, :] - y[None, :, :]
+    k1 = 1.0 / (1.0 + (diff ** 2).sum(-1))
+    np.fill_diagonal(k1, 0.0)
+    z = k1.sum()
+    attr = ((exaggeration * p * k1)[:, :, None] * diff).sum(1)
+    rep = ((k1 * k1)[:, :, None] * diff).sum(1) / z
+    return 4.0 * (attr - rep)
+
+
+def exact_tsne(x, ids, start, perplexity=40.0, iterations=1000, exaggeration=12.0, exploration=250):
+    n = len(x)
+    p = joint_p(x, ids, perplexity)
+    y = start.copy()
+    upd = np.zeros_like(y)
+    gains = np.ones_like(y)
+    rate = max(n / exaggeration / 4.0, 50.0)
+    for it in range(iterations):
+        exag = exaggeration if it < exploration else 1.0
+        momentum = 0.5 if it < exploration else 0.8
+        grad = exact_gradient(y, p, exag)
+        grow = upd * grad < 0.0
+        gains = np.maximum(np.where(grow, gains + 0.2, gains * 0.8), 0.01)
+        upd = momentum * upd - rate * gains * grad
+        y = y + upd
+    return y, p
+
+
+def kl(y: np.ndarray, p: np.ndarray) -> float:
+    k1 = 1.0 / (1.0 + ((y[:, None, :] - y[None, :, :]) ** 2).sum(-1))
+    np.fill_diagonal(k1, 0.0)
+    q = k1 / k1.sum()
+    m = p > 0
+    return float((p[m] * np.log(p[m] / np.maximum(q[m], 1e-300))).sum())
