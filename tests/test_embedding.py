@@ -110,15 +110,25 @@ def test_embedding_keeps_clusters_apart(spark):
     x, ids = _clusters(seed=5, per=30)
     pts, cols = _points(spark, x, ids)
     comps = np.linalg.eigh(np.cov((x - x.mean(0)).T, bias=True))[1][:, ::-1][:, :2]
-    got = E.tsne(pts, cols, comps, perplexity=8.0, iterations=60, exploration=30).toPandas()
-    label = {int(v): r // 30 for r, v in enumerate(ids[:90])}
-    sub = got[got["i"].isin(list(label))]
-    y = sub[["x", "y"]].to_numpy()
-    lab = np.array([label[int(i)] for i in sub["i"]])
-    d = ((y[:, None] - y[None]) ** 2).sum(-1)
-    np.fill_diagonal(d, np.inf)
-    nearest = np.argsort(d, 1)[:, :5]
-    assert (lab[nearest] == lab[:, None]).mean() > 0.95
+    iters, explore, perp = 150, 50, 8.0
+    got = E.tsne(pts, cols, comps, perplexity=perp, iterations=iters, exploration=explore).toPandas()
+    pos = {int(v): r for r, v in enumerate(ids)}
+    y = np.zeros((len(x), 2))
+    for i, a, b in zip(got["i"], got["x"], got["y"]):
+        y[pos[int(i)]] = (a, b)
+    start = (x - x.mean(0)) @ comps
+    start = start / start[:, 0].std() * 1e-4
+    want, p = exact_tsne(x, ids, start, perplexity=perp, iterations=iters, exploration=explore)
+    lab = np.arange(90) // 30
+
+    def agreement(emb):
+        d = ((emb[:90, None] - emb[None, :90]) ** 2).sum(-1)
+        np.fill_diagonal(d, np.inf)
+        return (lab[np.argsort(d, 1)[:, :5]] == lab[:, None]).mean()
+
+    assert agreement(y) > 0.9
+    assert agreement(y) >= agreement(want) - 0.05
+    assert kl(y, p) == pytest.approx(kl(want, p), rel=0.15)
 
 
 def test_single_point_and_empty(spark):
