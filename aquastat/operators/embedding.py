@@ -394,6 +394,9 @@ def optimise(
         if it >= 1:
             _remove(spark, f"{work_dir}/state-{it - 1}")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
+    _remove(spark, f"{work_dir}/edges")
+    if iterations >= 1:
+        _remove(spark, f"{work_dir}/state-{iterations - 1}")
     return state
 
 
