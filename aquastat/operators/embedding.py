@@ -149,8 +149,10 @@ def calibrate_rows(d2: np.ndarray, perplexity: float, steps: int = 100, tol: flo
 def _calibrate_udf(perplexity: float):
     @pandas_udf("array<double>")
     def calibrate(d2: pd.Series) -> pd.Series:
-        width = max((len(a) for a in d2), default=0)
-        mat = np.full((len(d2), width), np.inf)
+        lengths = d2.map(len).to_numpy()
+        if len(d2) and (lengths == lengths[0]).all():
+            return pd.Series(list(calibrate_rows(np.stack(d2.to_numpy()).astype(np.float64), perplexity)))
+        mat = np.full((len(d2), int(lengths.max(initial=0))), np.inf)
         for r, a in enumerate(d2):
             mat[r, : len(a)] = a
         p = calibrate_rows(mat, perplexity)
