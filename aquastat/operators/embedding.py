@@ -7,7 +7,7 @@ equals log(perplexity). The two directions are then summed and normalised over
 all pairs. The work is laid out for a cluster:
 
 - Neighbours are exact and found tile by tile. Points are hashed into blocks
-  of about `block_size`, and each (query block, reference block) tile is one
+  of about `block_size`, and each (query block, candidate block) tile is one
   task that builds its distance block with NumPy and keeps the k nearest per
   query point. A window group limit then keeps the k nearest over all tiles,
   cutting candidates inside each map task before the shuffle.
@@ -58,7 +58,7 @@ def neighbour_count(n: int, perplexity: float) -> int:
 
 
 def _knn_tile_kernel(k: int, dims: int):
-    """NumPy kernel for one tile: the k nearest reference points of each query point."""
+    """NumPy kernel for one tile: the k nearest candidate points of each query point."""
 
     def kernel(key, pdf: pd.DataFrame) -> pd.DataFrame:
         q = pdf[pdf["_role"] == 0]
@@ -73,7 +73,7 @@ def _knn_tile_kernel(k: int, dims: int):
         d2 = ((xq[:, None, :] - xr[None, :, :]) ** 2).sum(axis=2)
         d2[qi[:, None] == rj[None, :]] = np.inf
         take = min(k, len(r))
-        # A stable sort keeps ties in reference-key order, the order of the final cut.
+        # A stable sort keeps ties in candidate-key order, the order of the final cut.
         order = np.argsort(d2, axis=1, kind="stable")[:, :take]
         dist = np.take_along_axis(d2, order, axis=1)
         keep = np.isfinite(dist)
