@@ -31,6 +31,7 @@ SCHEDULES = (
 BUDGET = 1.5
 MAX_REPEATS = 2.0
 BUCKETS = 4096
+ADDED = ("size", "source_size", "target", "taken", "positions")
 
 
 def word_count(text: str) -> Column:
@@ -104,8 +105,7 @@ def curriculum_mix(
     equal. Texts without words take part with size 0 and are never taken. Input
     columns with the added names are replaced. An empty table gives an empty one.
     """
-    added = ["size", "source_size", "target", "taken", "positions"]
-    carried = [c for c in docs.columns if c not in added]
+    carried = [c for c in docs.columns if c not in ADDED]
     shuffle = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
     rows = docs.select(
         F.struct(*[F.col(c) for c in carried]).alias("row"),
@@ -153,3 +153,14 @@ def curriculum_mix(
         )
         .orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
     )
+
+
+def training_copies(mixed: DataFrame) -> DataFrame:
+    """One row for each whole copy that `curriculum_mix` takes, sorted by its position in training.
+
+    A copy that is taken in part counts if at least half of its words are.
+    Columns that the mix added are left out.
+    """
+    copies = F.slice("positions", F.lit(1), F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int"))
+    columns = [c for c in mixed.columns if c not in ADDED]
+    return mixed.select(*columns, F.explode(copies).alias("-position")).orderBy("-position").select(*columns)

@@ -11,6 +11,7 @@ from aquastat.llm.curriculum import curriculum_mix
 from aquastat.llm.dart_minhash import near_duplicates
 from aquastat.llm.factorization_machine import fit_toxicity, toxicity_scores
 from aquastat.llm.histogram_packing import pack_documents
+from aquastat.llm.katz_backoff import katz_scores
 from aquastat.llm.line_frequency import line_frequency_rules
 from aquastat.llm.radix_dedup import radix_groups
 from aquastat.llm.suffix_buckets import remove_repeated_bytes
@@ -86,3 +87,15 @@ def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes or more that occur elsewhere."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     return remove_repeated_bytes(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable is each document under a language model learned from the others?
+
+    One fifth of the documents is held out from training; these show what the
+    model makes of text that it hasn't seen.
+    """
+    held_out = fold(F.col("doc_id"), 5) == 1
+    return katz_scores(read_documents(spark, tables_dir), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
