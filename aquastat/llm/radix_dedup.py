@@ -50,8 +50,9 @@ def radix_groups(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", ke
         .select("length", "digit", F.monotonically_increasing_id().alias("parent")),
         "radix_groups",
     )
+    # The groups grow with the corpus, so documents always travel to them.
     step = staged(
-        state.join(groups, ["length", "digit"], "left").select(
+        state.join(groups.hint("shuffle_merge"), ["length", "digit"], "left").select(
             "row",
             "id",
             *([F.col("text")] if keep_text and text in docs.columns else []),
