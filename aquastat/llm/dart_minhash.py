@@ -9,17 +9,20 @@ darts up to a time that suits the document's total weight are thrown, so long
 documents cost little more than reading them.
 
 Documents whose signatures agree in a whole band are candidates. Exact copies are
-folded first. In each bucket the document with the most neighbours is the centre
-and every other one is compared with it on whole texts; those that differ from it
-try again among themselves, until none are left. So the number of comparisons
+folded first. In each bucket the document with the most neighbours is the centre,
+and every other one is compared with it on whole texts. Documents that then belong
+to one class need no further comparison; only where a bucket still holds several
+classes do more documents take their turn as centres. So the number of comparisons
 grows with the bucket, not with its square.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -30,8 +33,11 @@ from aquastat.session import ship_package
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS = 24
-ROWS = 5
+COORDINATES = 120
+ROWS = 9
+# Bands are seeded draws of ROWS coordinates. Documents with a similarity of 0.8
+# agree in all of them with a chance of 0.13, and in some of 64 bands almost surely.
+BANDS = np.stack([np.random.default_rng(band).permutation(COORDINATES)[:ROWS] for band in range(64)])
 
 
 def shingles(column: pa.Array, size: int = SHINGLE):
@@ -117,10 +123,10 @@ def _signature_bands(batches):
     for batch in batches:
         bands = []
         for elements, counts, before in shingles(batch.column("text")):
-            signature = dart_signatures(elements, np.ones(len(elements)), before, BANDS * ROWS).reshape(-1, BANDS, ROWS)
-            key = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], len(signature), 0)
-            for r in range(ROWS):
-                key = mix(key * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, r])
+            signature = dart_signatures(elements, np.ones(len(elements)), before, COORDINATES)
+            key = np.repeat(np.arange(len(BANDS), dtype=np.uint64)[None, :], len(signature), 0)
+            for column in BANDS.T:
+                key = mix(key * np.uint64(0x9E3779B97F4A7C15) + signature[:, column])
             full = np.diff(before) > 0
             bands += [k if f else None for k, f in zip(key.view(np.int64), full)]
         yield pa.RecordBatch.from_arrays(
@@ -181,24 +187,30 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         .mapInArrow(_shingle_sets, "node long, shingles array<long>"),
         "shingle_sets",
     )
-    open_rows = open_rows.join(neighbours, "node").select("bucket", "node", "neighbours")
-    edges = None
+    # The first centres are those with the most neighbours; later ones come from
+    # the smallest classes, as members of one class need no further comparison.
+    open_rows = open_rows.join(neighbours, "node").select("bucket", "node", F.col("node").alias("root"), (-F.col("neighbours")).alias("turn"))
+    edges, roots, centres = [], None, 1
     while True:
-        centres = open_rows.groupBy("bucket").agg(F.max(F.struct("neighbours", "node"))["node"].alias("centre"))
-        tried = open_rows.join(centres, "bucket").where("node != centre")
+        by_turn = Window.partitionBy("bucket").orderBy("turn", "node")
+        chosen = open_rows.withColumn("k", F.row_number().over(by_turn)).where(F.col("k") <= centres).select(
+            "bucket", F.col("node").alias("centre"), F.col("root").alias("other")
+        )
+        tried = open_rows.join(chosen, "bucket").where("root != other")
         pairs = tried.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        checked = staged(_verified(pairs, sets, similarity), "compared_pairs")
-        same = checked.where("same").select("a", "b")
-        edges = same if edges is None else edges.union(same)
-        different = checked.where("not same")
-        if different.isEmpty():
-            break
-        open_rows = staged(
-            tried.join(different, (F.least("node", "centre") == F.col("a")) & (F.greatest("node", "centre") == F.col("b")), "left_semi")
-            .select("bucket", "node", "neighbours"),
-            "open_buckets",
+        edges.append(staged(_verified(pairs, sets, similarity), "compared_pairs").where("same").select("a", "b"))
+        roots = connected_components(reduce(DataFrame.union, edges))
+        sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("turn"))
+        waiting = (
+            open_rows.drop("root", "turn").join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
+            .join(roots.join(sizes, "root"), "node", "left")
+            .select("bucket", "node", F.coalesce("root", "node").alias("root"), F.coalesce("turn", F.lit(1)).alias("turn"))
         )
-    roots = connected_components(edges)
+        several = waiting.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
+        open_rows = staged(waiting.join(several, "bucket"), "open_buckets")
+        if open_rows.isEmpty():
+            break
+        centres *= 8
     members = nodes.join(roots, "node", "left").select("t1", "t2", "ident", "copies", F.coalesce("root", "node").alias("root"))
     classes = members.groupBy("root").agg(F.min(F.struct("ident", "t1", "t2")).alias("first"), F.sum("copies").alias("class_size"))
     found = members.join(classes, "root").select(

@@ -8,6 +8,7 @@ and looks it up afterwards.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 
@@ -43,7 +44,7 @@ class WordEncoder:
     def _learn(self, hashes: list[int], words: list[str]) -> None:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
         n, m = len(self.places), len(encoded)
         while self.n_ids + len(flat) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
