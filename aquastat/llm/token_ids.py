@@ -11,10 +11,11 @@ import os
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
 from aquastat.llm.text_arrays import spread, word_bounds, word_hashes
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 4_000_000
 
 
 class WordEncoder:
@@ -37,24 +38,20 @@ class WordEncoder:
         return cls._loaded[path]
 
     def forget(self) -> None:
-        self.places: dict[int, int] = {}
-        self.ids, self.first, self.length = np.zeros(1 << 20, np.uint32), np.zeros(1 << 18, np.int64), np.zeros(1 << 18, np.int64)
-        self.n_ids = 0
+        self.known, self.slot = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # word hashes in order, and where their ids are listed
+        self.ids, self.first, self.length = np.zeros(0, np.uint16), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def _learn(self, hashes: np.ndarray, words: pa.Array) -> None:
+        """Encodes new words; `hashes` are in order."""
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
-        n, m = len(self.places), len(encoded)
-        while self.n_ids + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        while n + m > len(self.first):
-            self.first, self.length = (np.concatenate([a, np.zeros_like(a)]) for a in (self.first, self.length))
-        self.ids[self.n_ids : self.n_ids + len(flat)] = flat
-        self.first[n : n + m] = self.n_ids + np.cumsum(lengths) - lengths
-        self.length[n : n + m] = lengths
-        self.n_ids += len(flat)
-        self.places.update(zip(hashes, range(n, n + m)))
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
+        at = np.searchsorted(self.known, hashes)
+        self.slot = np.insert(self.slot, at, np.arange(len(hashes)) + len(self.first))
+        self.known = np.insert(self.known, at, hashes)
+        self.first = np.append(self.first, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.length = np.append(self.length, lengths.astype(np.int32))
+        self.ids = np.append(self.ids, ids if len(ids) and ids.max() > 65535 else ids.astype(self.ids.dtype))
 
     def encode(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all documents in `data`, and the number of ids before each document."""
@@ -62,14 +59,19 @@ class WordEncoder:
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(ends), np.int64)
         hashes, at, which = np.unique(word_hashes(data, starts, stops), return_index=True, return_inverse=True)
-        if len(self.places) + len(hashes) > self.max_words:
+        if len(self.known) + len(hashes) > self.max_words:
             self.forget()
-        listed = hashes.tolist()
-        new = [k for k, h in enumerate(listed) if h not in self.places]
-        if new:
-            text = data.tobytes()
-            self._learn([listed[k] for k in new], [text[starts[at[k]] : stops[at[k]]].decode() for k in new])
-        word = np.fromiter(map(self.places.__getitem__, listed), np.int64, len(listed))[which]
-        lengths = self.length[word]
+        place = np.searchsorted(self.known, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(self.known)
+        new[inside] = self.known[place[inside]] != hashes[inside]
+        if new.any():
+            a, b = starts[at[new]], stops[at[new]]
+            bounds = np.concatenate([[0], np.cumsum(b - a)])
+            text = pa.py_buffer(data[spread(a, b - a)])
+            self._learn(hashes[new], pa.Array.from_buffers(pa.large_string(), len(a), [None, pa.py_buffer(bounds), text]))
+            place = np.searchsorted(self.known, hashes)
+        word = self.slot[place][which]
+        lengths = self.length[word].astype(np.int64)
         before = np.concatenate([[0], np.cumsum(lengths)])[words_before]
-        return self.ids[spread(self.first[word], lengths)], before
+        return self.ids[spread(self.first[word], lengths)].astype(np.uint32), before
