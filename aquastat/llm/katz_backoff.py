@@ -33,10 +33,9 @@ from aquastat.session import ship_package
 
 HEAD = 1 << 18
 GOOD_TURING_UP_TO = 5
-TOKENS_PER_TABLE = 16_000_000
+TOKENS_PER_TABLE = 8_000_000
 MIN_TABLES = 8
 END = np.uint64(1)
-BLOCK = 8_000_000  # bytes of text that a task counts at a time
 
 
 def tokens(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +134,7 @@ def _count_words(batches):
     held, size = [], 0
     for batch in batches:
         data, offsets = text_buffer(batch.column("text"))
-        for i, j in blocks(offsets, BLOCK):
+        for i, j in blocks(offsets):
             codes, _ = tokens(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
             held.append(np.unique(codes, return_counts=True))
             size += len(held[-1][0])
@@ -191,7 +190,7 @@ def fit_pairs(training: DataFrame, model: KatzModel) -> DataFrame:
         m = shared.value
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
-            for i, j in blocks(offsets, BLOCK):
+            for i, j in blocks(offsets):
                 pairs, n = np.unique(m.pairs(*tokens(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]))[0], return_counts=True)
                 table = m.table_of(pairs)
                 rows = [(t, _sorted_planes(pairs[table == t]), _planes(n[table == t], 4)) for t in range(m.tables) if (table == t).any()]
@@ -207,14 +206,17 @@ def fit_pairs(training: DataFrame, model: KatzModel) -> DataFrame:
                     held = []
                 part = t
                 held.append((np.cumsum(_numbers(pairs.as_py(), 8)), _numbers(n.as_py(), 4)))
-                if len(held) > 16:
+                if len(held) > 32:
                     held = [add(held)]
         if held:
             yield total(part, held)
 
     def add(held):
-        pairs, which = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
-        return pairs, np.bincount(which, np.concatenate([n for _, n in held])).astype(np.int64)
+        pairs = np.concatenate([p for p, _ in held])
+        order = np.argsort(pairs)
+        pairs = pairs[order]
+        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        return pairs[first], np.add.reduceat(np.concatenate([n for _, n in held])[order], first)
 
     def total(part, held):
         pairs, n = add(held)
