@@ -33,7 +33,7 @@ from aquastat.session import ship_package
 
 HEAD = 1 << 18
 GOOD_TURING_UP_TO = 5
-TOKENS_PER_TABLE = 8_000_000
+TOKENS_PER_TABLE = 4_000_000
 MIN_TABLES = 8
 END = np.uint64(1)
 
@@ -108,9 +108,16 @@ class KatzModel:
         earlier[before[:-1]] = self.start
         return earlier * np.int64(self.start + 1) + place, place
 
+    @property
+    def word_tables(self) -> int:
+        return max(MIN_TABLES, self.tables // 4)
+
     def table_of(self, pairs: np.ndarray) -> np.ndarray:
         return (mix(pairs.astype(np.uint64)) % np.uint64(self.tables)).astype(np.int64)
 
+    def word_table_of(self, codes: np.ndarray) -> np.ndarray:
+        return (mix(codes.view(np.uint64)) % np.uint64(self.word_tables)).astype(np.int64)
+
 
 def _planes(values: np.ndarray, width: int) -> bytes:
     """Numbers as bytes, all lowest bytes first; small numbers then compress well."""
@@ -314,8 +321,8 @@ def _evaluate(docs: DataFrame, words: DataFrame, tables: DataFrame, shared) -> D
                 table, rare = m.table_of(pairs), place == m.rare
                 rows = [(t, True, *_request(pairs[table == t], owner[table == t])) for t in range(m.tables) if (table == t).any()]
                 codes, of = codes[rare].view(np.int64), owner[rare]
-                table = m.table_of(codes)
-                rows += [(m.tables + t, True, *_request(codes[table == t], of[table == t])) for t in range(m.tables) if (table == t).any()]
+                table = m.word_table_of(codes)
+                rows += [(m.tables + t, True, *_request(codes[table == t], of[table == t])) for t in range(m.word_tables) if (table == t).any()]
                 # What is known about frequent words already is answered on the spot.
                 counts = m.counts[place[~rare]]
                 local = np.stack([np.diff(before), np.bincount(owner[~rare], minlength=j - i), np.bincount(owner[~rare], np.log10(counts + 0.5), j - i)])
@@ -332,8 +339,8 @@ def _evaluate(docs: DataFrame, words: DataFrame, tables: DataFrame, shared) -> D
             codes, counts = codes[rare], batch.column("n").to_numpy()[rare]
             order = np.argsort(codes)
             codes, counts = codes[order], counts[order]
-            table = m.table_of(codes)
-            rows = [(m.tables + t, False, _sorted_planes(codes[table == t]), _planes(counts[table == t], 8), b"") for t in range(m.tables) if (table == t).any()]
+            table = m.word_table_of(codes)
+            rows = [(m.tables + t, False, _sorted_planes(codes[table == t]), _planes(counts[table == t], 8), b"") for t in range(m.word_tables) if (table == t).any()]
             if rows:
                 yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*rows)), pa.nulls(len(rows), ids)], names)
 
