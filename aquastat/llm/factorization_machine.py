@@ -158,12 +158,9 @@ def toxicity_scores(docs: DataFrame, model: FactorizationMachine, text: str = "t
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is fixed by SLOTS and FACTORS
 
-    @F.pandas_udf("double")
-    def score(texts):
-        column = pa.array(texts, pa.large_string(), from_pandas=True)
-        parts = [shared.value.logits(terms, before) for terms, before in hashed_terms(column)]
-        import pandas as pd
-
-        return pd.Series(1 / (1 + np.exp(-np.clip(np.concatenate(parts), -50, 50))) if parts else np.zeros(0))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.logits(terms, before) for terms, before in hashed_terms(texts)]
+        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(parts), -50, 50))) if parts else np.zeros(0))
 
     return docs.withColumn("score", score(F.col(text)))

@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from aquastat.llm.text_arrays import spread, word_bounds, word_hashes
 
-MAX_WORDS = 4_000_000
+MAX_WORDS = 2_000_000
 
 
 class WordEncoder:
