@@ -44,7 +44,7 @@ def prefix_groups(words: np.ndarray, suffixes: np.ndarray, length: int, limit: i
         while at < len(bounds) - 1:  # as many whole prefixes as fit
             to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, "right")) - 1)
             part = group[bounds[at] : bounds[to]]
-            waiting.append((part, depth + 1 if to == at + 1 else length if len(part) <= limit else depth))
+            waiting.append((part, depth + 1))
             at = to
 
 

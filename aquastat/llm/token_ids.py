@@ -15,7 +15,8 @@ import pyarrow as pa
 
 from aquastat.llm.text_arrays import spread, word_bounds, word_hashes
 
-MAX_WORDS = 2_000_000
+MAX_WORDS = 1_000_000
+WORDS_AT_ONCE = 10_000
 
 
 class WordEncoder:
@@ -43,7 +44,11 @@ class WordEncoder:
 
     def _learn(self, hashes: np.ndarray, words: pa.Array) -> None:
         """Encodes new words; `hashes` are in order."""
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)]
+        encoded = [
+            e.ids
+            for at in range(0, len(words), WORDS_AT_ONCE)
+            for e in self.tokenizer.encode_batch_fast(words.slice(at, WORDS_AT_ONCE).to_pylist(), add_special_tokens=False)
+        ]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         ids = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
         at = np.searchsorted(self.known, hashes)
