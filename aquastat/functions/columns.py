@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aquastat.config import CLASS_ORDER, WATERBODY_TYPES
 
 # Day-first sampling dates as laboratories deliver them, then ISO dates.
-DATE_FORMATS = ["dd-MM-yyyy", "dd/MM/yyyy", "yyyy-MM-dd"]
+DATE_FORMATS = ["d-M-yyyy", "d/M/yyyy", "yyyy-MM-dd"]
 
 # A finite decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -20,6 +20,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _stripped(c) -> Column:
+    """The text without outer white space of any kind; trim() takes off spaces only."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def parse_day_first(c) -> Column:
     """Sampling day: d-m-yyyy or d/m/yyyy first, else yyyy-mm-dd.
 
@@ -36,7 +41,7 @@ def nan_to_null(c) -> Column:
 
 
 def _match_names(c, names) -> Column:
-    key = F.lower(F.trim(_col(c)))
+    key = F.lower(_stripped(c))
     out = F.lit(None).cast("string")
     for name in reversed(names):
         out = F.when(key == F.lit(name.lower()), F.lit(name)).otherwise(out)
@@ -55,8 +60,9 @@ def normalise_category(c) -> Column:
 
 def read_number(c) -> Column:
     """Text to double when, trimmed, it is a finite decimal number; else null."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    t = _stripped(c)
+    number = t.try_cast("double")
+    return F.when(t.rlike(NUMBER_PATTERN) & (F.abs(number) < float("inf")), number)
 
 
 def normalise_name(c) -> Column:

@@ -183,27 +183,34 @@ def fit_sequence_regressor(
     length: int = 4,
     units: int = 50,
     target: str = TARGET,
+    rescale: bool = True,
 ) -> tuple[DataFrame, list[dict]]:
     """LSTM over windows of `length` consecutive lines of one station and one split.
 
-    Features standardised and target min-max scaled on training rows; the
-    label is the last line's target. Returns test windows keyed by their
+    With `rescale`, features are standardised and the target is min-max scaled
+    on training rows; without, both are used as they come. A window of one line
+    needs no order, so undated lines take part. The label is the last line's target. Returns test windows keyed by their
     last row with actual and predicted target.
     """
     train = splits.where(F.col("split") == "train")
     scaler = StandardScale(inputCols=features).fit(train)
     tscaler = MinMaxScale(inputCols=[target], outputCols=["_scaled_target"]).fit(train)
-    scaled = tscaler.transform(scaler.transform(splits))
-    seqs = station_sequences(
-        scaled.withColumn("_actual", F.col(target)), length, features, "_scaled_target", group=["split"]
-    )
+    scaled = tscaler.transform(scaler.transform(splits)) if rescale else splits.withColumn("_scaled_target", F.col(target))
+    if length == 1:
+        seqs = scaled.dropna(subset=[*features, "_scaled_target"]).select(
+            F.col("row_id").alias("end_row_id"), "split", F.col("_scaled_target").cast("double").alias("label"),
+            F.array(F.array(*[F.col(f).cast("double") for f in features])).alias("features"),
+        )
+    else:
+        seqs = station_sequences(scaled, length, features, "_scaled_target", group=["split"])
     actual = splits.select(F.col("row_id").alias("end_row_id"), F.col(target).alias("actual"))
     seqs = seqs.join(actual, "end_row_id").withColumnRenamed("end_row_id", "row_id")
     spec = NetworkSpec(n_inputs=len(features), hidden=[units], kind="lstm", seq_len=length)
     weights, history = train_network(
         spark, seqs.where(F.col("split") == "train"), seqs.where(F.col("split") == "val"), spec, cfg, "features", "label"
     )
-    pred = tscaler.inverse(target, prediction_column(spark, spec, weights, "features"))
+    pred = prediction_column(spark, spec, weights, "features")
+    pred = tscaler.inverse(target, pred) if rescale else pred
     test = seqs.where(F.col("split") == "test").select("row_id", "actual", pred.alias("predicted"))
     return test, history
 

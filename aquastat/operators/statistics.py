@@ -55,12 +55,12 @@ def histogram(df: DataFrame, value: str, bins: int, groups: list[str] | None = N
     """Equal-width bins from each group's min to max, empty bins included.
 
     Bins are half-open [lower, upper) except the last, which holds the maximum.
-    A constant group uses [v - 0.5, v + 0.5].
+    A constant group uses [v - 0.5, v + 0.5]. Without values there are no bins.
     """
     groups = groups or []
     vals = df.where(F.col(value).isNotNull())
     bounds = vals.groupBy(*groups).agg(F.min(value).alias("_mn"), F.max(value).alias("_mx"), F.count(F.lit(1)).alias("_n"))
-    bounds = bounds.select(
+    bounds = bounds.where("_n > 0").select(
         *groups,
         "_n",
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),

@@ -55,7 +55,8 @@ def tail_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = melt_measurements(s, ["row_id"], MEASUREMENTS)
     q = exact_quantiles(long, ["measurement"], "value", {"p05": 0.05, "p95": 0.95})
     low = F.col("measurement").isin(LOW_IS_BAD)
-    thresholds = q.select(
+    names = spark.createDataFrame([(m,) for m in MEASUREMENTS], "measurement string")
+    thresholds = names.join(q, "measurement", "left").select(
         "measurement",
         F.when(low, F.lit("below")).otherwise(F.lit("above")).alias("direction"),
         F.when(low, F.col("p05")).otherwise(F.col("p95")).alias("threshold"),

@@ -207,7 +207,7 @@ PUBLISHED = [
 
 
 def model_leaderboard(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trees: int = 100, max_depth: int = 10, epochs: int = 10
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trees: int = 100, max_depth: int = 10, epochs: int = 30
 ) -> DataFrame:
     """Six regressors on one 80/20 split after joint fences and min-max scaling."""
     lines = complete_lines(spark, tables_dir)
@@ -225,7 +225,7 @@ def model_leaderboard(
         preds[name] = R.tree_predictions(R.fit_tree_model(tr, MEASUREMENTS, kind, **kw), te, MEASUREMENTS)
     preds["mlp"], _, _ = R.fit_network_regressor(spark, scaled, MEASUREMENTS, R.SHALLOW, R.shallow_config(SEED, epochs))
     cfg = R.TrainConfig(epochs=epochs, batch_size=32, learning_rate=1e-3, seed=SEED)
-    preds["lstm"], _ = R.fit_sequence_regressor(spark, scaled.where(F.col("obs_date").isNotNull()), MEASUREMENTS, cfg, length=1)
+    preds["lstm"], _ = R.fit_sequence_regressor(spark, scaled, MEASUREMENTS, cfg, length=1, rescale=False)
     rows = []
     for name, p in preds.items():
         m = _metrics_row(p)
@@ -282,6 +282,11 @@ def validation_study(spark: SparkSession, tables_dir: str, region: str = "irelan
 def train_deep_regressor(spark: SparkSession, splits: DataFrame, epochs: int = 100):
     """The deep network (128-64-32, batch norm, dropout, early stopping) with its scalers as a PipelineModel."""
     train = _split(splits, "train")
+    # The model knows nothing beyond the range it was trained on, so sentinels and
+    # outliers in later input are held to that range. Training rows don't change.
+    ends = train.agg(*[f(m).alias(f"{n}_{m}") for m in MEASUREMENTS for n, f in (("lo", F.min), ("hi", F.max))]).first()
+    held = ", ".join(f"least(greatest({m}, {ends[f'lo_{m}']!r}D), {ends[f'hi_{m}']!r}D) AS {m}" for m in MEASUREMENTS)
+    hold = SQLTransformer(statement=f"SELECT * EXCEPT ({', '.join(MEASUREMENTS)}), {held} FROM __THIS__")
     xs = StandardScale(inputCols=MEASUREMENTS).fit(train)
     ts = MinMaxScale(inputCols=[TARGET], outputCols=["_label"]).fit(train)
     arr = SQLTransformer(statement=f"SELECT *, array({', '.join(MEASUREMENTS)}) AS _x FROM __THIS__")
@@ -293,7 +298,7 @@ def train_deep_regressor(spark: SparkSession, splits: DataFrame, epochs: int = 1
     net = NeuralRegressionModel.from_training(spec, weights, featuresCol="_x", predictionCol="_scaled_prediction")
     a, d = ts.stats()[TARGET]
     back = SQLTransformer(statement=f"SELECT *, _scaled_prediction * {d!r} + {a!r} AS predicted FROM __THIS__")
-    return PipelineModel(stages=[xs, arr, net, back]), history
+    return PipelineModel(stages=[hold, xs, arr, net, back]), history
 
 
 def _deep_study(spark, tables_dir, model_dir, epochs):

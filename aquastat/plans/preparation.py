@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from aquastat.config import MEASUREMENTS, SEED, TARGET, TEMPORAL_CUTOFF
 from aquastat.operators import splits as S
 from aquastat.operators.cleaning import iqr_filter_sequential
-from aquastat.operators.embedding import tsne
 from aquastat.operators.profile import coverage
 from aquastat.operators.scaling import MinMaxScale, StandardScale
 from aquastat.session import new_output_dir, shared_dir
@@ -147,35 +146,6 @@ EMBED_MINORITY = ["Fair", "Marginal", "Poor"]
 EMBED_MAJORITY = ["Excellent", "Good"]
 
 
-def tsne_embedding(
-    spark: SparkSession,
-    tables_dir: str,
-    region: str = "ireland",
-    cap: int = 500,
-    perplexity: float = 40.0,
-    iterations: int = 1000,
-    seed: int = SEED,
-) -> DataFrame:
-    """Two-dimensional t-SNE of one region's standardised measurements.
-
-    Every complete line of a minority class is embedded, plus at most `cap`
-    seeded lines of each majority class, so the rare classes can be seen
-    against the common ones. The measurements are standardised with the
-    region's complete lines; the embedding starts from their two leading
-    principal components.
-    """
-    s = samples(spark, tables_dir).where((F.col("region") == region) & F.col("category").isNotNull()).dropna(subset=MEASUREMENTS)
-    chosen = S.rebalance_classes(s.select("row_id", "category", *MEASUREMENTS), "category", EMBED_MINORITY, EMBED_MAJORITY, cap, seed)
-    z = StandardScale(inputCols=MEASUREMENTS).fit(s).transform(chosen)
-    shared_dir(spark)
-    z = z.select(F.col("row_id").alias("i"), *MEASUREMENTS).checkpoint(eager=True)
-    comps, _ = principal_components(z, MEASUREMENTS, 2)
-    emb = tsne(z, MEASUREMENTS, comps, perplexity=perplexity, iterations=iterations)
-    return chosen.select("row_id", "category").join(emb.withColumnRenamed("i", "row_id"), "row_id").select(
-        "row_id", "category", F.col("x").alias("tsne_x"), F.col("y").alias("tsne_y")
-    )
-
-
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored lines kept, lost and share kept by the sequential interquartile fences."""
     return clean_report(samples(spark, tables_dir))
