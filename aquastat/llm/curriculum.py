@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aquastat.llm.tables import WORD
+from aquastat.llm.tables import WORD, bundled, unbundled
 
 WEIGHTS = (5.0, 2.0, 1.0)
 # One schedule for each weight, as (moment, strength) points: heavy sources
@@ -108,7 +108,7 @@ def curriculum_mix(
     carried = [c for c in docs.columns if c not in ADDED]
     shuffle = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
     rows = docs.select(
-        F.struct(*[F.col(c) for c in carried]).alias("row"),
+        *bundled(carried, text),
         F.col(source).alias("source"),
         word_count(text).alias("size"),
         shuffle.alias("turn"),
@@ -147,7 +147,7 @@ def curriculum_mix(
     return (
         placed.withColumn("copies", F.filter(copies, lambda c: c["words"] > 0))
         .select(
-            "row.*", "size", "source_size", "target",
+            *unbundled(carried, text), "size", "source_size", "target",
             F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"]).alias("taken"),
             positions.alias("positions"),
         )

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from aquastat.llm.components import connected_components
-from aquastat.llm.tables import staged
+from aquastat.llm.tables import bundled, staged, unbundled
 from aquastat.llm.text_arrays import LOWER, blocks, mix, text_buffer, word_bounds, word_hashes
 from aquastat.session import ship_package
 
@@ -218,7 +218,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         ((F.col("first.t1") == F.col("t1")) & (F.col("first.t2") == F.col("t2"))).alias("leads"),
     )
     return (
-        docs.select(F.struct(*[F.col(c) for c in carried]).alias("row"), F.col(doc_id).alias("id"), *_text_key(F.coalesce(F.col(text), F.lit(""))))
+        docs.select(*bundled(carried, text), F.col(doc_id).alias("id"), *_text_key(F.coalesce(F.col(text), F.lit(""))))
         .join(found, ["t1", "t2"])
-        .select("row.*", "class_id", "class_size", (F.col("leads") & F.col("id").eqNullSafe(F.col("class_id"))).alias("kept"))
+        .select(*unbundled(carried, text), "class_id", "class_size", (F.col("leads") & F.col("id").eqNullSafe(F.col("class_id"))).alias("kept"))
     )

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquastat.llm.tables import WORD, row_key
+from aquastat.llm.tables import WORD, bundled, row_key, unbundled
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
@@ -110,8 +110,7 @@ def line_frequency_rules(
     }
     carried = [c for c in docs.columns if c not in added]
     base = docs.select(
-        F.struct(*[F.col(c) for c in carried]).alias("row"),
-        F.col(text).alias("text"),
+        *bundled(carried, text),
         F.coalesce(F.concat(F.lit("="), F.col(host).cast("string")), F.lit("")).alias("host"),
         *row_key(doc_id, text),
     )
@@ -143,7 +142,7 @@ def line_frequency_rules(
         .withColumn("n_boilerplate_words", F.coalesce("n_gone", F.lit(0)).cast("long"))
         .withColumn("base_failed", failed)
         .select(
-            "row.*", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+            *unbundled(carried, text), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
             (~failed & (F.col("n_words") - F.col("n_boilerplate_words") >= min_words_left * F.col("n_words"))).alias("kept"),
             "n_boilerplate_words",
             F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("clean_text"),

@@ -29,6 +29,15 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bundled(columns: list[str], text: str) -> list[Column]:
+    """The columns of a row in one struct, and its text apart, so that a text nobody asks for is not moved."""
+    return [F.struct(F.lit(0).alias("-"), *[F.col(c) for c in columns if c != text]).alias("row"), F.col(text).alias("text")]
+
+
+def unbundled(columns: list[str], text: str) -> list[Column]:
+    return [F.col("text").alias(c) if c == text else F.col("row")[c].alias(c) for c in columns]
+
+
 def fold(key: Column, parts: int) -> Column:
     """The fold of a row: crc32 of its key written as text, modulo `parts`."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts
