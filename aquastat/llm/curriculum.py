@@ -89,6 +89,7 @@ def curriculum_mix(
     max_repeats: float = MAX_REPEATS,
     seed: int = 17,
     buckets: int = BUCKETS,
+    in_order: bool = True,
 ) -> DataFrame:
     """All rows of `docs` with what the mix takes from them and when.
 
@@ -97,7 +98,8 @@ def curriculum_mix(
     counted; the last document of a source may be taken in part, so that the
     source meets its target to the word) and `positions`: one moment from 0 to 1
     for each copy of the document, in order; empty if it is not taken. Rows are
-    range-sorted by their first position, untaken ones last.
+    range-sorted by their first position, untaken ones last, unless `in_order` is
+    false.
 
     The order of documents is a seeded hash of id and text, so reruns agree.
     A null source is a source of its own, ranked last. Repeated rows count each
@@ -110,22 +112,24 @@ def curriculum_mix(
     rows = docs.select(
         *bundled(carried, text),
         F.col(source).alias("source"),
+        # A key without nulls, so that the running totals and the join below share one shuffle.
+        F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("home"),
         word_count(text).alias("size"),
         shuffle.alias("turn"),
         F.pmod(F.shiftright(shuffle, 20), F.lit(buckets)).cast("int").alias("bucket"),
     )
-    sums = rows.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
-    earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sums = rows.groupBy("source", "home", "bucket").agg(F.sum("size").alias("bucket_size"))
+    earlier = Window.partitionBy("home").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = sums.withColumn("bucket_start", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)))
     targets = source_targets(sums.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), weights, budget, max_repeats)
     targets = targets.withColumnRenamed("source", "s")
     plan = sums.join(targets, F.col("source").eqNullSafe(F.col("s"))).select(
-        "s", F.col("bucket").alias("b"), "bucket_start", "source_size", "rank", "target"
+        "home", "bucket", "bucket_start", "source_size", "rank", "target"
     )
-    running = Window.partitionBy("source", "bucket").orderBy("turn", "size").rowsBetween(Window.unboundedPreceding, -1)
+    running = Window.partitionBy("home", "bucket").orderBy("turn", "size").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         rows.withColumn("start", F.coalesce(F.sum("size").over(running), F.lit(0)))
-        .join(plan, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b")))
+        .join(plan, ["home", "bucket"])
         .withColumn("start", F.col("start") + F.col("bucket_start"))
         .withColumn("due", F.round("target").cast("long"))
     )
@@ -144,15 +148,15 @@ def curriculum_mix(
     positions = moments[-1]
     for k in range(len(schedules) - 1):
         positions = F.when(F.col("rank") % len(schedules) == k, moments[k]).otherwise(positions)
-    return (
+    mixed = (
         placed.withColumn("copies", F.filter(copies, lambda c: c["words"] > 0))
         .select(
             *unbundled(carried, text), "size", "source_size", "target",
             F.aggregate("copies", F.lit(0).cast("long"), lambda total, c: total + c["words"]).alias("taken"),
             positions.alias("positions"),
         )
-        .orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
     )
+    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last()) if in_order else mixed
 
 
 def training_copies(mixed: DataFrame) -> DataFrame:
