@@ -37,7 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes documents, some more than once, until every source meets its target, in training order."""
-    return training_copies(curriculum_mix(docs)).select(docs.columns)
+    return training_copies(curriculum_mix(docs, in_order=False)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
