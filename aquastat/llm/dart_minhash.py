@@ -10,19 +10,19 @@ documents cost little more than reading them.
 
 Documents whose signatures agree in a whole band are candidates. Exact copies are
 folded first. In each bucket the document with the most neighbours is the centre,
-and every other one is compared with it on whole texts. Documents that then belong
-to one class need no further comparison; only where a bucket still holds several
-classes do more documents take their turn as centres. So the number of comparisons
-grows with the bucket, not with its square.
+and every other one is compared with it on whole texts. Where a bucket then still
+holds several classes, its documents are described by how they differ from what
+most of them have in common. Documents that differ little from it are linked to the
+one that differs least; any other link joins documents that differ from it in the
+same shingles, so joining on these finds every link that is left, without comparing
+all documents of the bucket.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
@@ -141,16 +141,80 @@ def _shingle_sets(batches):
         yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) with a `same` flag: whether their shingle sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) with both shingle sets (sa, sb) and a `same` flag: whether these are similar enough."""
     left, right = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
     common = F.size(F.array_intersect("sa", "sb"))
+    return pairs.join(left, "a").join(right, "b").withColumn("same", common >= similarity * (F.size("sa") + F.size("sb") - common))
+
+
+def _differences(grouped: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """How each document (group, node, root) differs from the core of its group.
+
+    The core holds the shingles that more than half of the group's documents have.
+    `differing` lists the shingles that only the document has, then those that only
+    the core has, each in order of hash. `excess` is their number less what two
+    similar documents may differ in for each shingle of this one.
+    """
+    members = grouped.join(sets, "node")
+    counts = members.select("group", F.explode("shingles").alias("shingle")).groupBy("group", "shingle").agg(F.count(F.lit(1)).alias("n"))
+    core = (
+        counts.join(grouped.groupBy("group").agg(F.count(F.lit(1)).alias("members")), "group").where("2 * n > members")
+        .groupBy("group").agg(F.collect_list("shingle").alias("core"))
+    )
+    none = F.array().cast("array<bigint>")
     return (
-        pairs.join(left, "a").join(right, "b")
-        .select("a", "b", (common >= similarity * (F.size("sa") + F.size("sb") - common)).alias("same"))
+        members.join(core, "group", "left").withColumn("core", F.coalesce("core", none))
+        .select(
+            "group", "node", "root", F.size("shingles").alias("size"), F.size("core").alias("core_size"),
+            F.array_sort(F.array_except("shingles", "core")).alias("added"), F.array_sort(F.array_except("core", "shingles")).alias("removed"),
+        )
+        .select(
+            "group", "node", "root", "size", "core_size",
+            F.size("added").alias("n_added"), F.size("removed").alias("n_removed"), F.concat("added", "removed").alias("differing"),
+        )
+        .withColumn("excess", F.col("n_added") + F.col("n_removed") - (1 - similarity) / (1 + similarity) * F.col("size"))
     )
 
 
+def _candidates_by_difference(differences: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) that connect all similar documents of a group which are of different classes.
+
+    Sets of sizes x and y are similar if they differ in at most t * (x + y) shingles,
+    with t = (1 - similarity) / (1 + similarity). Let u and v differ from the core in
+    the sets U and V. They differ from each other in |U| + |V| - 2 |U & V| shingles, so
+    they are similar if excess(u) + excess(v) <= 2 |U & V|.
+
+    Let m be the document with the least excess. Documents with excess(u) <= -excess(m)
+    are similar to m, and so connected. A link of any other u needs at least
+    (excess(u) + excess(v)) / 2 common shingles in U and V. The first of these is then
+    among so many of the first of either list that the rest can be left out. If it is
+    one that only the core has, u and v have added nothing in common, and differ at
+    least in all that they added and in how many more one lacks than the other.
+    """
+    t, slack = (1 - similarity) / (1 + similarity), 1e-6
+    least = differences.groupBy("group").agg(F.min(F.struct("excess", "node")).alias("m"))
+    rows = differences.join(least.select("group", F.col("m.excess").alias("least"), F.col("m.node").alias("nearest")), "group")
+    total, far = F.col("n_added") + F.col("n_removed"), F.col("excess") + F.col("least") > slack
+    common_u = F.greatest(F.lit(1), F.ceil((F.col("excess") - t * F.col("core_size")) / (1 + t) - slack))
+    common_v = F.greatest(F.lit(1), F.ceil((F.col("excess") - F.col("least")) / 2 - slack))
+
+    def side(documents: DataFrame, common: Column, name: str) -> DataFrame:
+        first = F.slice("differing", F.lit(1), F.greatest(total - common + 1, F.lit(0)).cast("int"))
+        kept = ["group", "node", "root", "size", "n_added", "n_removed", "excess"]
+        shingle = F.posexplode(first).alias(f"place_{name}", f"shingle_{name}")
+        return documents.select(*[F.col(c).alias(f"{c}_{name}") for c in kept], shingle)
+
+    alike = F.expr("group_u = group_v and shingle_u = shingle_v and root_u != root_v")
+    enough = F.expr("excess_u + excess_v") <= 2 * F.expr("least(n_added_u + n_removed_u, n_added_v + n_removed_v)") + slack
+    apart = F.expr("n_added_u + n_added_v + abs(n_removed_u - n_removed_v)")
+    possible = F.expr("place_u < n_added_u") | (apart <= t * F.expr("size_u + size_v") + slack)
+    met = side(rows.where(far), common_u, "u").join(side(rows, common_v, "v"), alike & enough & possible)
+    near = rows.where(~far & (F.col("node") != F.col("nearest"))).select(F.col("node").alias("node_u"), F.col("nearest").alias("node_v"))
+    pairs = met.select("node_u", "node_v").union(near)
+    return pairs.select(F.least("node_u", "node_v").alias("a"), F.greatest("node_u", "node_v").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", similarity: float = SIMILARITY) -> DataFrame:
     """All rows of `docs` with the class of near duplicates that each belongs to.
 
@@ -187,30 +251,26 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         .mapInArrow(_shingle_sets, "node long, shingles array<long>"),
         "shingle_sets",
     )
-    # The first centres are those with the most neighbours; later ones come from
-    # the smallest classes, as members of one class need no further comparison.
-    open_rows = open_rows.join(neighbours, "node").select("bucket", "node", F.col("node").alias("root"), (-F.col("neighbours")).alias("turn"))
-    edges, roots, centres = [], None, 1
-    while True:
-        by_turn = Window.partitionBy("bucket").orderBy("turn", "node")
-        chosen = open_rows.withColumn("k", F.row_number().over(by_turn)).where(F.col("k") <= centres).select(
-            "bucket", F.col("node").alias("centre"), F.col("root").alias("other")
-        )
-        tried = open_rows.join(chosen, "bucket").where("root != other")
-        pairs = tried.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        edges.append(staged(_verified(pairs, sets, similarity), "compared_pairs").where("same").select("a", "b"))
-        roots = connected_components(reduce(DataFrame.union, edges))
-        sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("turn"))
-        waiting = (
-            open_rows.drop("root", "turn").join(chosen.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti")
-            .join(roots.join(sizes, "root"), "node", "left")
-            .select("bucket", "node", F.coalesce("root", "node").alias("root"), F.coalesce("turn", F.lit(1)).alias("turn"))
-        )
-        several = waiting.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("bucket")
-        open_rows = staged(waiting.join(several, "bucket"), "open_buckets")
-        if open_rows.isEmpty():
-            break
-        centres *= 8
+    ranked = open_rows.join(neighbours, "node")
+    centres = ranked.groupBy("bucket").agg(F.max(F.struct("neighbours", "node"))["node"].alias("centre"))
+    pairs = open_rows.join(centres, "bucket").where("node != centre")
+    pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    edges = staged(_compared(pairs, sets, similarity).select("a", "b", "same"), "compared_pairs").where("same").select("a", "b")
+    roots = connected_components(edges)
+
+    # Documents of buckets that still hold several classes, grouped by the largest class there.
+    sizes = roots.groupBy("root").agg(F.count(F.lit(1)).alias("members"))
+    labelled = open_rows.join(roots.join(sizes, "root"), "node", "left").select(
+        "bucket", "node", F.coalesce("root", "node").alias("root"), F.coalesce("members", F.lit(1)).alias("members")
+    )
+    several = labelled.groupBy("bucket").agg(
+        F.max(F.struct("members", "root"))["root"].alias("group"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    grouped = staged(labelled.join(several.where("low != high"), "bucket").select("group", "node", "root").distinct(), "mixed_groups")
+    differences = staged(_differences(grouped, sets, similarity), "differences")
+    candidates = _candidates_by_difference(differences, similarity)
+    late = staged(_compared(candidates, sets, similarity).select("a", "b", "same"), "compared_pairs").where("same").select("a", "b")
+    roots = connected_components(edges.union(late))
     members = nodes.join(roots, "node", "left").select("t1", "t2", "ident", "copies", F.coalesce("root", "node").alias("root"))
     classes = members.groupBy("root").agg(F.min(F.struct("ident", "t1", "t2")).alias("first"), F.sum("copies").alias("class_size"))
     found = members.join(classes, "root").select(

@@ -95,8 +95,8 @@ def test_exact_copies_keep_the_largest_id(spark):
         assert (r.keep_id, r.group_size, r.kept) == (max(same), len(same), r.doc_id == max(same))
 
 
-def test_near_duplicate_classes_are_the_linked_groups(spark):
-    texts = corpus(5, 90)
+def linked_groups(texts):
+    """The smallest index in each text's group, where links need four fifths of the five-word shingles."""
     sets = [set(zip(*[t.split()[i:] for i in range(5)])) or {t} for t in texts]
     root = list(range(len(texts)))
     for a in range(len(texts)):
@@ -104,8 +104,35 @@ def test_near_duplicate_classes_are_the_linked_groups(spark):
             if texts[a] == texts[b] or (texts[a] and texts[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])):
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = [new if r == old else r for r in root]
+    return root
+
+
+def test_near_duplicate_classes_are_the_linked_groups(spark):
+    texts = corpus(5, 90)
+    got = {r.doc_id: r.class_id for r in near_duplicates(frame(spark, texts)).collect()}
+    assert got == dict(enumerate(linked_groups(texts)))
+
+
+def family(seed, n=250):
+    """Versions of one text, many of them just too different from it: words replaced, cut or put in, ends cut off, versions of versions."""
+    draw = random.Random(seed)
+    texts = [[f"w{draw.randrange(5000)}" for _ in range(150)]]
+    for _ in range(n):
+        words = list(texts[0] if draw.random() < 0.7 else draw.choice(texts))
+        for _ in range(draw.randrange(1, 6)):
+            at, size = draw.randrange(len(words)), draw.choice([1, 1, 1, 12])
+            words[at : at + draw.choice([0, 1, size])] = [f"w{draw.randrange(5000)}"] * draw.randrange(2)
+        texts.append(words[: draw.choice([None, None, -15])])
+    return [" ".join(t) for t in texts]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_links_between_versions_far_from_the_common_original_are_found(spark, seed):
+    texts = family(seed)
+    groups = linked_groups(texts)
+    assert len(set(groups)) > 20 and max(Counter(groups).values()) > 50
     got = {r.doc_id: r.class_id for r in near_duplicates(frame(spark, texts)).collect()}
-    assert got == dict(enumerate(root))
+    assert got == dict(enumerate(groups))
 
 
 def test_signatures_agree_as_often_as_weighted_sets_overlap():
