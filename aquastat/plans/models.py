@@ -257,21 +257,24 @@ def validation_strategies(spark: SparkSession, tables_dir: str, region: str = "i
     holdout = G.spatial_holdout(located).select("station", "test")
     spatial = kept.join(holdout, "station").withColumn("split", F.when(F.col("test"), "test").otherwise("train")).drop("test")
     spatial = _tail_val(_split(spatial, "train")).unionByName(_split(spatial, "test"))
-    random = S.train_val_test_split(kept, 0.15, 0.15 / 0.85, seed)
+    random = S.train_val_test_split(kept, 0.15, 0.15, seed)
     return {"temporal": temporal, "spatial": spatial, "random": random}
 
 
-def validation_study(spark: SparkSession, tables_dir: str, region: str = "ireland", trees: int = 100, max_depth: int = 10, epochs: int = 20) -> DataFrame:
-    """Forest, neural and sequence regressors under temporal, spatial and random hold-out."""
+def validation_study(spark: SparkSession, tables_dir: str, region: str = "ireland", trees: int = 100, max_depth: int = 12, epochs: int = 100) -> DataFrame:
+    """Forest, deep network and sequence regressors under temporal, spatial and random hold-out.
+
+    Both networks train for up to `epochs` epochs and stop when the validation loss no longer falls.
+    """
+    cfg = R.deep_config(SEED, epochs)
     results = []
     for strategy, split in validation_strategies(spark, tables_dir, region).items():
         split = split.checkpoint()
         forest = _forest(_split(split, "train"), MEASUREMENTS, trees, max_depth)
         preds = {"forest": R.tree_predictions(forest, _split(split, "test"), MEASUREMENTS)}
         preds["mlp"], _, _ = R.fit_network_regressor(
-            spark, split, MEASUREMENTS, R.SHALLOW, R.shallow_config(SEED, epochs), feature_scaling="standard", target_scaling="minmax"
+            spark, split, MEASUREMENTS, R.DEEP, cfg, feature_scaling="standard", target_scaling="minmax"
         )
-        cfg = R.TrainConfig(epochs=epochs, batch_size=32, learning_rate=1e-3, patience=10, seed=SEED)
         preds["lstm"], _ = R.fit_sequence_regressor(spark, split, MEASUREMENTS, cfg, length=4)
         for model, p in preds.items():
             m = _metrics_row(p)
