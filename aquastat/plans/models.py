@@ -254,6 +254,7 @@ def validation_strategies(spark: SparkSession, tables_dir: str, region: str = "i
     temporal = S.temporal_split(kept, "2018-01-01")
     temporal = _tail_val(_split(temporal, "train")).unionByName(_split(temporal, "test"))
     located = ST.located_stations(site_coords(spark, tables_dir)).select("station", "latitude", "longitude")
+    located = located.join(kept.select("station").distinct(), "station")
     holdout = G.spatial_holdout(located).select("station", "test")
     spatial = kept.join(holdout, "station").withColumn("split", F.when(F.col("test"), "test").otherwise("train")).drop("test")
     spatial = _tail_val(_split(spatial, "train")).unionByName(_split(spatial, "test"))
@@ -278,7 +279,7 @@ def validation_study(spark: SparkSession, tables_dir: str, region: str = "irelan
         preds["lstm"], _ = R.fit_sequence_regressor(spark, split, MEASUREMENTS, cfg, length=4)
         for model, p in preds.items():
             m = _metrics_row(p)
-            results.append((model, strategy, m["n_test"], m["r2"], m["rmse"], m["mae"]))
+            results.append((model, strategy, m["n_test"], m["r2"] if m["n_test"] else None, m["rmse"], m["mae"]))
     return spark.createDataFrame(results, "model string, strategy string, n_test bigint, r2 double, rmse double, mae double")
 
 
