@@ -2,7 +2,7 @@
 
 Boilerplate (menus, notices, footers) recurs in many documents of one host.
 Lines are normalised and hashed, the distinct documents that hold each line are
-counted per host, lines above the limits are removed, and documents that lose
+counted per host, lines above the limit are removed, and documents that lose
 most of their words are rejected. Repetition inside a document is measured too,
 and documents that are too short or repeat themselves fail at once.
 
@@ -21,9 +21,8 @@ SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# A line is boilerplate if more documents of the host hold it than both limits allow.
+# A line is boilerplate if more documents of the host hold it, however large the host is.
 MAX_LINE_DOCS = 10
-MAX_LINE_SHARE = 0.05
 MIN_WORDS_LEFT = 0.5
 
 
@@ -83,7 +82,6 @@ def line_frequency_rules(
     doc_id: str = "doc_id",
     host: str = "source",
     max_line_docs: int = MAX_LINE_DOCS,
-    max_line_share: float = MAX_LINE_SHARE,
     min_words_left: float = MIN_WORDS_LEFT,
 ) -> DataFrame:
     """All rows of `docs`, with boilerplate lines removed and a verdict.
@@ -94,11 +92,11 @@ def line_frequency_rules(
     kept, and `clean_text`, the text without its boilerplate lines.
 
     A line is boilerplate if more than `max_line_docs` documents of its host
-    hold it and these are more than `max_line_share` of the host's documents.
-    Documents with equal texts count as one, so a much copied document does not
-    turn into boilerplate. A document is rejected if it has fewer than 50 words,
-    repeats more than half of its words, or keeps less than `min_words_left` of
-    its words.
+    hold it. The limit doesn't grow with the host, so a footer is found in a
+    large host as in a small one. Documents with equal texts count as one, so a
+    much copied document does not turn into boilerplate. A document is rejected
+    if it has fewer than 50 words, repeats more than half of its words, or keeps
+    less than `min_words_left` of its words.
 
     A null text has no words and fails; its clean text is null. Rows without a
     host form a host of their own. Repeated rows get the same verdict. Input
@@ -121,13 +119,7 @@ def line_frequency_rules(
         F.regexp_count("line", F.lit(WORD)).alias("words"),
     )
     spread = lines.select("host", "line", "key_text").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("docs"))
-    hosts = base.select(F.col("host").alias("h"), "key_text").distinct().groupBy("h").agg(F.count(F.lit(1)).alias("host_docs"))
-    boilerplate = (
-        spread.where(F.col("docs") > max_line_docs)
-        .join(hosts, F.col("host") == F.col("h"))
-        .where(F.col("docs") > max_line_share * F.col("host_docs"))
-        .select("host", "line")
-    )
+    boilerplate = spread.where(F.col("docs") > max_line_docs).select("host", "line")
     removed = (
         lines.join(boilerplate, ["host", "line"])
         .dropDuplicates(["key_id", "key_text", "place"])  # repeated rows hold the same lines
