@@ -3,17 +3,16 @@
 The probability of a word after another one comes from how often the pair was
 seen in training. Low counts are discounted by Good-Turing, and what that frees
 goes to the words never seen there, by their own frequency, with a weight that
-makes every distribution sum to exactly one. Frequent words (at most HEAD of them)
-take part in pairs by themselves; rarer ones form a class, in which each has its
-own discounted share. So a token is evaluated recursively: pair, else word or
-class, and for a rare word its share of the class. All words that training never
-saw together count as one further word.
-
-Pair counts grow with the corpus. They lie in tables partitioned by a hash of the
-pair, and documents send their pairs to these tables; nothing of that size is
-broadcast. What every task gets is bounded by HEAD: the frequent words with their
-counts and backoff weights. Very frequent words therefore never travel, and no
-task gathers all pairs of one word.
+makes every distribution sum to exactly one. Every word of the training text has
+its own pairs, however rare it is. All words that training never saw together
+count as one further word.
+
+Word and pair counts grow with the corpus. They lie in tables partitioned by a hash
+of the word or pair, and documents send what they want to know to these tables;
+nothing of that size is broadcast. What every task gets is bounded by HEAD: the most
+frequent words with their counts and backoff weights. This only saves traffic:
+very frequent words never travel, pairs of two of them have short numbers, and no
+task gathers all pairs of one word. Scores don't depend on HEAD.
 """
 
 from __future__ import annotations
@@ -36,6 +35,7 @@ GOOD_TURING_UP_TO = 5
 TOKENS_PER_TABLE = 4_000_000
 MIN_TABLES = 8
 END = np.uint64(1)
+RARE = 1 << 62  # words outside the most frequent ones have numbers from here on
 
 
 def tokens(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,26 +71,24 @@ class KatzModel:
     total: int  # N
     types: int  # V
     discount: np.ndarray  # of words
-    rare_mass: float = 0.0  # probability of the class of rare words, unseen ones included
     unseen_mass: float = 0.0
     pair_discount: np.ndarray = field(default_factory=lambda: np.ones(1))
     history: np.ndarray = field(default_factory=lambda: np.ones(1))  # how often each word was followed by any
     backoff: np.ndarray = field(default_factory=lambda: np.ones(1))
     tables: int = MIN_TABLES
 
-    @property
-    def rare(self) -> int:
-        return len(self.codes)
-
     @property
     def start(self) -> int:
-        return len(self.codes) + 1
+        """The number of what stands before the first word."""
+        return len(self.codes)
 
-    def places(self, codes: np.ndarray) -> np.ndarray:
-        if not self.rare:
-            return np.zeros(len(codes), np.int64)
-        at = np.minimum(np.searchsorted(self.codes, codes), self.rare - 1)
-        return np.where(self.codes[at] == codes, at, self.rare)
+    def numbers(self, codes: np.ndarray) -> np.ndarray:
+        """A frequent word's place, or a number from RARE on that is made from the word's hash."""
+        rare = (codes >> np.uint64(2)).astype(np.int64) | RARE
+        if not len(self.codes):
+            return rare
+        at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+        return np.where(self.codes[at] == codes, at, rare)
 
     def word_probability(self, counts: np.ndarray) -> np.ndarray:
         """Discounted probability of words seen `counts` times; all unseen words share one."""
@@ -98,25 +96,27 @@ class KatzModel:
         return np.where(counts > 0, factor * counts / max(self.total, 1), self.unseen_mass)
 
     def lower(self) -> np.ndarray:
-        """Probability of every frequent word and, last, of the rare class."""
-        return np.append(self.word_probability(self.counts), self.rare_mass)
+        """Probability of every frequent word."""
+        return self.word_probability(self.counts)
 
-    def pairs(self, codes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every token with the one before it as a single number, and the places of the tokens."""
-        place = self.places(codes)
-        earlier = np.concatenate([[self.start], place[:-1]])
-        earlier[before[:-1]] = self.start
-        return earlier * np.int64(self.start + 1) + place, place
+    def steps(self, codes: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every token, the number of the word before it and its own."""
+        second = self.numbers(codes)
+        first = np.concatenate([[self.start], second[:-1]])
+        first[before[:-1]] = self.start
+        return first, second
 
     @property
     def word_tables(self) -> int:
         return max(MIN_TABLES, self.tables // 4)
 
-    def table_of(self, pairs: np.ndarray) -> np.ndarray:
-        return (mix(pairs.astype(np.uint64)) % np.uint64(self.tables)).astype(np.int64)
 
-    def word_table_of(self, codes: np.ndarray) -> np.ndarray:
-        return (mix(codes.view(np.uint64)) % np.uint64(self.word_tables)).astype(np.int64)
+def _table_of(keys: np.ndarray, tables: int) -> np.ndarray:
+    return (mix(keys.view(np.uint64)) % np.uint64(tables)).astype(np.int64)
+
+
+def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (mix(mix(first.view(np.uint64)) + second.view(np.uint64)) >> np.uint64(1)).astype(np.int64)
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:
@@ -160,7 +160,7 @@ def _level(n: Column) -> Column:
 
 
 def fit_words(training: DataFrame, head: int = HEAD) -> tuple[KatzModel, DataFrame]:
-    """Counts all words of `training` (text); returns the model so far and the table (word, n)."""
+    """Counts all words of `training` (text); returns the model so far and the table (word, n) of rare words."""
     words = staged(training.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     levels = words.groupBy(_level(F.col("n")).alias("level")).agg(F.count(F.lit(1)).alias("types"), F.sum("n").alias("tokens"))
     levels = {r.level: (r.types, r.tokens) for r in levels.collect()}  # a few thousand levels at most
@@ -182,14 +182,27 @@ def fit_words(training: DataFrame, head: int = HEAD) -> tuple[KatzModel, DataFra
     model.unseen_mass = max(1 - given / total, 0.5 / (total + 1)) if total else 1.0
     scale = (1 - model.unseen_mass) * total / given if given else 1.0
     model.discount = discount * scale
-    model.rare_mass = max(1 - float(model.word_probability(model.counts).sum()), model.unseen_mass) if total else 1.0
-    return model, words
+    number = F.shiftrightunsigned("word", 2).bitwiseOR(F.lit(RARE))
+    return model, words.where(_level(F.col("n")) < lowest).select(number.alias("word"), "n")
+
 
+def _discounted(n: Column, discount: np.ndarray) -> Column:
+    return n * F.element_at(F.array(*[F.lit(float(d)) for d in discount]), (F.least(n, F.lit(len(discount) - 1)) + 1).cast("int"))
 
-def fit_pairs(training: DataFrame, model: KatzModel) -> DataFrame:
-    """Counts all pairs of `training` and completes `model`.
 
-    Returns the pair tables, one row each: number, sorted pairs and their counts.
+def _with_word(pairs: DataFrame, key: str, frequent: DataFrame, rare: DataFrame) -> DataFrame:
+    """Joins what is known about a word to its pairs. Frequent words have many, so their rows go to every task."""
+    return pairs.where(F.col(key) < RARE).join(F.broadcast(frequent), key).unionByName(pairs.where(F.col(key) >= RARE).join(rare, key))
+
+
+def fit_pairs(training: DataFrame, model: KatzModel, words: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Counts all pairs of `training` and completes `model`; `words` are the rare ones.
+
+    Returns the tables of pairs of frequent words, one row each (number, sorted
+    pairs and their counts), and two tables (first, second, n, value). One has
+    the pairs with a rare word; `value` is by how much log10 of the probability
+    exceeds what backing off would give. The other has the rare words as
+    `second`; `value` is log10 of their backoff weight.
     """
     shared = training.sparkSession.sparkContext.broadcast(model)
 
@@ -198,12 +211,23 @@ def fit_pairs(training: DataFrame, model: KatzModel) -> DataFrame:
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
             for i, j in blocks(offsets):
-                pairs, n = np.unique(m.pairs(*tokens(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]))[0], return_counts=True)
-                table = m.table_of(pairs)
+                first, second = m.steps(*tokens(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]))
+                frequent = (first < RARE) & (second < RARE)
+                pairs, n = np.unique(first[frequent] * (m.start + 1) + second[frequent], return_counts=True)
+                table = _table_of(pairs, m.tables)
                 rows = [(t, _sorted_planes(pairs[table == t]), _planes(n[table == t], 4)) for t in range(m.tables) if (table == t).any()]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["part", "pairs", "counts"])
 
+    def with_rare(batches):
+        m = shared.value
+        for batch in batches:
+            data, offsets = text_buffer(batch.column("text"))
+            for i, j in blocks(offsets):
+                first, second = m.steps(*tokens(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]))
+                rare = (first >= RARE) | (second >= RARE)
+                yield pa.RecordBatch.from_arrays([pa.array(first[rare]), pa.array(second[rare])], ["first", "second"])
+
     def merge(batches):
         part, held = None, []
         for batch in batches:
@@ -238,8 +262,12 @@ def fit_pairs(training: DataFrame, model: KatzModel) -> DataFrame:
         training.mapInArrow(count, kind).repartition(model.tables, "part").sortWithinPartitions("part").mapInArrow(merge, kind + ", seen array<long>"),
         "pair_tables",
     )
-    seen = tables.select(F.posexplode("seen").alias("r", "types")).groupBy("r").agg(F.sum("types").alias("types")).collect()
-    model.pair_discount = good_turing({r.r: r.types for r in seen if r.r <= GOOD_TURING_UP_TO + 1})
+    pairs = staged(
+        training.mapInArrow(with_rare, "first long, second long").groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")), "rare_pairs"
+    )
+    seen = tables.select(F.posexplode("seen").alias("r", "types")).unionByName(pairs.select(F.col("n").alias("r"), F.lit(1).alias("types")))
+    seen = seen.where(F.col("r") <= GOOD_TURING_UP_TO + 1).groupBy("r").agg(F.sum("types").alias("types")).collect()
+    model.pair_discount = good_turing({r.r: r.types for r in seen})
     discount, lower, size = model.pair_discount, model.lower(), model.start + 1
 
     def by_history(batches):
@@ -252,22 +280,32 @@ def fit_pairs(training: DataFrame, model: KatzModel) -> DataFrame:
                 mass += np.bincount(first, count * discount[np.minimum(count, len(discount) - 1)], size)
                 below += np.bincount(first, lower[second], size)
         at = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(x[at]) for x in (n, mass, below))], ["h", "n", "mass", "below"])
+        yield pa.RecordBatch.from_arrays([pa.array(at), *(pa.array(x[at]) for x in (n, mass, below))], ["first", "n", "mass", "below"])
 
+    frequent = training.sparkSession.createDataFrame(pa.table({"second": np.arange(model.start), "below": lower}))
+    rare = words.select(F.col("word").alias("second"), (_discounted(F.col("n"), model.discount) / max(model.total, 1)).alias("below"))
+    pairs = _with_word(pairs, "second", frequent, rare).withColumn("mass", _discounted(F.col("n"), discount))
     sums = (
-        tables.select("pairs", "counts").mapInArrow(by_history, "h long, n double, mass double, below double")
-        .groupBy("h").agg(F.sum("n"), F.sum("mass"), F.sum("below")).toArrow()  # at most one row per frequent word
+        tables.select("pairs", "counts").mapInArrow(by_history, "first long, n double, mass double, below double")
+        .unionByName(pairs.select("first", F.col("n").cast("double"), "mass", "below"))
+        .groupBy("first").agg(*[F.sum(c).alias(c) for c in ("n", "mass", "below")])
     )
-    h, n, mass, below = (sums.column(k).to_numpy() for k in range(4))
+    # Where no count was discounted, unseen words get half an observation. They are never
+    # among the words seen after another, so there is always something left to back off to.
+    history = F.when(F.col("n") - F.col("mass") < 1e-9, F.col("mass") + 0.5).otherwise(F.col("n"))
+    room = F.greatest(1 - F.col("below"), F.lit(float(model.unseen_mass)))
+    histories = staged(sums.select("first", history.alias("history"), ((1 - F.col("mass") / history) / room).alias("backoff")), "histories")
+    frequent, rare = histories.where(F.col("first") < RARE), histories.where(F.col("first") >= RARE)
+    h, n, backoff = (c.to_numpy() for c in frequent.toArrow().columns)  # at most one row per frequent word
     model.history, model.backoff = np.zeros(size), np.ones(size)
-    room = 1 - below
-    # After some words, all others were seen: nothing is left to back off to. And
-    # where no count was discounted, unseen words get half an observation.
-    full = room < 1e-9
-    n = np.where(full, mass, np.where(n - mass < 1e-9, mass + 0.5, n))
-    model.history[h] = n
-    model.backoff[h] = np.where(full, 0.0, (1 - mass / n) / np.where(full, 1, room))
-    return tables
+    model.history[h], model.backoff[h] = n, backoff
+    gain = F.log10(F.col("mass") / F.col("history") / F.col("backoff") / F.col("below"))
+    weights = words.join(rare, F.col("word") == F.col("first"), "left")
+    return (
+        tables,
+        _with_word(pairs, "first", frequent, rare).select("first", "second", "n", gain.alias("value")),
+        weights.select(F.lit(0).cast("long").alias("first"), F.col("word").alias("second"), "n", F.coalesce(F.log10("backoff"), F.lit(0.0)).alias("value")),
+    )
 
 
 def katz_scores(docs: DataFrame, training: Column, text: str = "text", doc_id: str = "doc_id", head: int = HEAD) -> DataFrame:
@@ -287,9 +325,9 @@ def katz_scores(docs: DataFrame, training: Column, text: str = "text", doc_id: s
     body = F.col(text).alias("text")
     learned = docs.where(training).select(body)
     model, words = fit_words(learned, head)
-    tables = fit_pairs(learned, model)
+    tables = fit_pairs(learned, model, words)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return _evaluate(docs.select(F.col(doc_id).alias("doc_id"), body), words, tables, shared)
+    return _evaluate(docs.select(F.col(doc_id).alias("doc_id"), body), *tables, shared)
 
 
 def _request(values: np.ndarray, owner: np.ndarray) -> tuple[bytes, bytes, bytes]:
@@ -300,8 +338,17 @@ def _request(values: np.ndarray, owner: np.ndarray) -> tuple[bytes, bytes, bytes
     return _sorted_planes(values[first]), _planes(np.diff(np.append(first, len(values))), 4), _planes(owner[order], 4)
 
 
-def _evaluate(docs: DataFrame, words: DataFrame, tables: DataFrame, shared) -> DataFrame:
-    """Sends every document's pairs and rare words to the tables that count them, and adds up the answers."""
+def _requests(at: int, tables: int, keys: np.ndarray, owner: np.ndarray) -> list[tuple]:
+    table = _table_of(keys, tables)
+    return [(at + t, True, *_request(keys[table == t], owner[table == t])) for t in range(tables) if (table == t).any()]
+
+
+def _evaluate(docs: DataFrame, tables: DataFrame, pairs: DataFrame, words: DataFrame, shared) -> DataFrame:
+    """Sends every document's pairs and rare words to the tables that count them, and adds up the answers.
+
+    A pair with a rare word is first taken as if never seen: its word's probability
+    times the backoff weight of the word before. The table of such pairs corrects this.
+    """
     kind = docs.schema["doc_id"].dataType
     lookup = StructType(
         [StructField("part", LongType()), StructField("asks", BooleanType()), StructField("keys", BinaryType()),
@@ -312,62 +359,76 @@ def _evaluate(docs: DataFrame, words: DataFrame, tables: DataFrame, shared) -> D
 
     def ask(batches):
         m = shared.value
+        lower = m.lower()
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
             for i, j in blocks(offsets):
                 codes, before = tokens(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
                 owner = np.repeat(np.arange(j - i), np.diff(before))
-                pairs, place = m.pairs(codes, before)
-                table, rare = m.table_of(pairs), place == m.rare
-                rows = [(t, True, *_request(pairs[table == t], owner[table == t])) for t in range(m.tables) if (table == t).any()]
-                codes, of = codes[rare].view(np.int64), owner[rare]
-                table = m.word_table_of(codes)
-                rows += [(m.tables + t, True, *_request(codes[table == t], of[table == t])) for t in range(m.word_tables) if (table == t).any()]
+                first, second = m.steps(codes, before)
+                rare = second >= RARE
+                mixed = rare | (first >= RARE)
+                rows = _requests(0, m.tables, first[~mixed] * (m.start + 1) + second[~mixed], owner[~mixed])
+                rows += _requests(m.tables, m.word_tables, second[rare], owner[rare])
+                rows += _requests(m.tables + m.word_tables, m.word_tables, _pair_hash(first[mixed], second[mixed]), owner[mixed])
                 # What is known about frequent words already is answered on the spot.
-                counts = m.counts[place[~rare]]
-                local = np.stack([np.diff(before), np.bincount(owner[~rare], minlength=j - i), np.bincount(owner[~rare], np.log10(counts + 0.5), j - i)])
+                counts, after, before_rare = m.counts[second[~rare]], mixed & ~rare, rare & (first < RARE)
+                score = np.bincount(owner[after], np.log10(lower[second[after]]), j - i) + np.bincount(owner[before_rare], np.log10(m.backoff[first[before_rare]]), j - i)
+                local = np.stack([np.diff(before), np.bincount(owner[~rare], minlength=j - i), np.bincount(owner[~rare], np.log10(counts + 0.5), j - i), score])
                 rows.append((-1 - i % m.tables, True, local.astype("<f8").tobytes(), b"", b""))
                 own = batch.column("doc_id").slice(i, j - i)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * (j - i), pa.int32()), pa.concat_arrays([own] * len(rows))).cast(ids)
                 yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*rows)), lists], names)
 
-    def tail(batches):
-        m = shared.value
+    def known_rows(batches, at, key):
+        tables = shared.value.word_tables
         for batch in batches:
-            codes = batch.column("word").to_numpy()
-            rare = m.places(codes.view(np.uint64)) == m.rare
-            codes, counts = codes[rare], batch.column("n").to_numpy()[rare]
-            order = np.argsort(codes)
-            codes, counts = codes[order], counts[order]
-            table = m.word_table_of(codes)
-            rows = [(m.tables + t, False, _sorted_planes(codes[table == t]), _planes(counts[table == t], 8), b"") for t in range(m.word_tables) if (table == t).any()]
+            first, second, counts, values = (batch.column(c).to_numpy() for c in ("first", "second", "n", "value"))
+            keys = key(first, second)
+            order = np.argsort(keys)
+            keys, counts, values = keys[order], counts[order], values[order].astype("<f8")
+            table = _table_of(keys, tables)
+            rows = [
+                (at + t, False, _sorted_planes(keys[table == t]), _planes(counts[table == t], 8), values[table == t].tobytes())
+                for t in range(tables) if (table == t).any()
+            ]
             if rows:
                 yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*rows)), pa.nulls(len(rows), ids)], names)
 
+    def word_rows(batches):
+        return known_rows(batches, shared.value.tables, lambda first, second: second)
+
+    def pair_rows(batches):
+        return known_rows(batches, shared.value.tables + shared.value.word_tables, _pair_hash)
+
     def answer(batches):
         m = shared.value
         lower, size, part, held = m.lower(), m.start + 1, None, []
-        share = np.log10(m.rare_mass)
         for batch in batches:
             for row in range(len(batch)):
                 own_part, asks, keys, counts, owners = (batch.column(k)[row].as_py() for k in range(5))
                 if own_part != part:
                     part, held, known = own_part, [], None
                 if not asks:
-                    held.append((np.cumsum(_numbers(keys, 8)), _numbers(counts, 8)))
+                    held.append((np.cumsum(_numbers(keys, 8)), _numbers(counts, 8), *([np.frombuffer(owners, "<f8")] if owners else [])))
                     continue
                 doc_ids = batch.column("doc_ids").slice(row, 1).flatten()
                 if part < 0:
-                    n, seen, base = np.frombuffer(keys, "<f8").reshape(3, -1)
-                    score = np.zeros(len(n))
+                    n, seen, base, score = np.frombuffer(keys, "<f8").reshape(4, -1)
                 else:
                     if known is None:
-                        known = [np.concatenate(x) for x in zip(*held)] if held else [np.zeros(0, np.int64)] * 2
-                        order = np.argsort(known[0], kind="stable")
-                        known = [x[order] for x in known]
+                        if len(held) == 1:  # sorted already
+                            known = held[0]
+                        else:
+                            known = [np.concatenate(x) for x in zip(*held)] if held else [np.zeros(0, np.int64)] * 3
+                            order = np.argsort(known[0], kind="stable")
+                            known = [x[order] for x in known]
+                        held = []
                     key, owner = np.cumsum(_numbers(keys, 8)), _numbers(owners, 4)
                     at = np.minimum(np.searchsorted(known[0], key), max(len(known[0]) - 1, 0))
-                    count = np.where(known[0][at] == key, known[1][at], 0) if len(known[0]) else np.zeros(len(key), np.int64)
+                    found = known[0][at] == key if len(known[0]) else np.zeros(len(key), bool)
+                    count = np.zeros(len(key), np.int64)
+                    count[found] = known[1][at[found]]
                     times, docs_here = _numbers(counts, 4), len(doc_ids)
                     if part < m.tables:
                         first, second = key // size, key % size
@@ -376,7 +437,11 @@ def _evaluate(docs: DataFrame, words: DataFrame, tables: DataFrame, shared) -> D
                         value = np.log10(np.where(count > 0, direct, m.backoff[first] * lower[second]))
                         seen = base = np.zeros(docs_here)
                     else:
-                        value = np.log10(m.word_probability(count)) - share
+                        value = np.zeros(len(key))
+                        value[found] = known[2][at[found]]
+                        seen = base = np.zeros(docs_here)
+                    if m.tables <= part < m.tables + m.word_tables:
+                        value += np.log10(m.word_probability(count))
                         seen = np.bincount(owner, np.repeat(count > 0, times), docs_here)
                         base = np.bincount(owner, np.repeat(np.log10(count + 0.5), times), docs_here)
                     score, n = np.bincount(owner, np.repeat(value, times), docs_here), np.zeros(docs_here)
@@ -384,12 +449,12 @@ def _evaluate(docs: DataFrame, words: DataFrame, tables: DataFrame, shared) -> D
 
     model = shared.value
     empty = F.lit(None)
-    pair_rows = tables.select(
+    frequent_pairs = tables.select(
         "part", F.lit(False).alias("asks"), F.col("pairs").alias("keys"), "counts", empty.cast("binary").alias("owners"), empty.cast(lookup["doc_ids"].dataType).alias("doc_ids")
     )
     answers = StructType([docs.schema["doc_id"], *(StructField(c, DoubleType()) for c in ("n", "seen", "base", "score"))])
     sums = (
-        docs.mapInArrow(ask, lookup).union(words.mapInArrow(tail, lookup)).union(pair_rows)
+        docs.mapInArrow(ask, lookup).union(words.mapInArrow(word_rows, lookup)).union(pairs.mapInArrow(pair_rows, lookup)).union(frequent_pairs)
         .repartition(3 * model.tables, "part").sortWithinPartitions("part", "asks")
         .mapInArrow(answer, answers)
         .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n", "seen", "base", "score")])

@@ -13,7 +13,7 @@ from aquastat.llm.dart_minhash import dart_signatures, near_duplicates
 from aquastat.llm.factorization_machine import fit
 from aquastat.llm.histogram_packing import pack_documents
 from aquastat.llm.jobs import vocabulary_file
-from aquastat.llm.katz_backoff import fit_pairs, fit_words, good_turing
+from aquastat.llm.katz_backoff import good_turing, katz_scores
 from aquastat.llm.line_frequency import line_frequency_rules
 from aquastat.llm.radix_dedup import radix_groups
 from aquastat.llm.suffix_buckets import remove_repeated_bytes
@@ -145,20 +145,38 @@ def test_signatures_agree_as_often_as_weighted_sets_overlap():
     assert abs((signs[0] == signs[1]).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum()) < 0.03
 
 
-def test_backoff_probabilities_sum_to_one_after_every_word(spark):
-    docs = frame(spark, corpus()).select("text")
-    model, _ = fit_words(docs, head=40)
-    tables = fit_pairs(docs, model).collect()
-    lower, size = model.lower(), model.start + 1
-    assert abs(lower.sum() - 1) < 1e-9
-    seen = np.zeros((size, size))
-    for t in tables:
-        pairs = np.cumsum(katz_backoff._numbers(t.pairs, 8))
-        seen[pairs // size, pairs % size] = katz_backoff._numbers(t.counts, 8)
-    factor = model.pair_discount[np.minimum(seen.astype(int), len(model.pair_discount) - 1)]
-    direct = factor * seen / model.history[:, None]
-    full = np.where(seen > 0, direct, model.backoff[:, None] * np.append(lower, 0)[None, :])
-    assert np.allclose(full.sum(1), 1)
+def backoff_scores(texts):
+    """log10 of each text's probability under a backoff model of all of them, with every word's own pairs."""
+    sequences = [[*t.split(), "END"] for t in texts]
+    words = Counter(w for s in sequences for w in s)
+    pairs = Counter(p for s in sequences for p in zip(["START", *s], s))
+    kept = lambda n, factors: n * factors[min(n, len(factors) - 1)]
+    total, factors, pair_factors = sum(words.values()), *(good_turing(Counter(c.values())) for c in (words, pairs))
+    given = sum(kept(n, factors) for n in words.values())
+    unseen = max(1 - given / total, 0.5 / (total + 1))
+    lower = {w: (1 - unseen) * kept(n, factors) / given for w, n in words.items()}
+    after = {}
+    for (first, second), n in pairs.items():
+        after.setdefault(first, {})[second] = n
+    probability = {}
+    for first, seen in after.items():
+        n, mass = sum(seen.values()), sum(kept(k, pair_factors) for k in seen.values())
+        n = n if n - mass > 1e-9 else mass + 0.5
+        backoff = (1 - mass / n) / (1 - sum(lower[w] for w in seen))
+        probability[first] = {w: kept(seen[w], pair_factors) / n if w in seen else backoff * lower[w] for w in words}
+        assert abs(sum(probability[first].values()) + backoff * unseen - 1) < 1e-9
+    return lambda text: sum(np.log10(probability[a][b]) for a, b in zip(["START", *text.split()], [*text.split(), "END"]))
+
+
+@pytest.mark.parametrize("head", [0, 40, katz_backoff.HEAD])
+def test_every_word_has_its_own_pairs_however_few_words_are_frequent(spark, head):
+    texts = corpus()
+    held_out = [" ".join(reversed(t.split())) for t in texts[:20]]
+    score = backoff_scores(texts)
+    docs = frame(spark, texts + held_out)
+    rows = {r.doc_id: r for r in katz_scores(docs, F.col("doc_id") < len(texts), head=head).collect()}
+    for k, text in enumerate(texts + held_out):
+        assert np.isclose(rows[k].score, score(text)) and rows[k].n_known == rows[k].n_tokens == len(text.split()) + 1
 
 
 def test_good_turing_matches_the_textbook_formula():
