@@ -23,6 +23,8 @@ from aquastat.session import new_output_dir, shared_dir
 from aquastat.sources.tables import samples, site_coords
 from aquastat.sources.writers import write_csv
 
+FOREST_DEPTH = 12
+
 
 def study_splits(spark: SparkSession, tables_dir: str, region: str | None = None) -> DataFrame:
     """Cleaned lines with their 81/9/10 split, checkpointed to the shared folder.
@@ -59,7 +61,7 @@ def fit_tree_regressor(spark: SparkSession, tables_dir: str, max_depth: int = 12
     return _tree_job(spark, tables_dir, "tree", max_depth=max_depth, max_bins=128)
 
 
-def fit_forest_regressor(spark: SparkSession, tables_dir: str, trees: int = 100, max_depth: int = 12) -> DataFrame:
+def fit_forest_regressor(spark: SparkSession, tables_dir: str, trees: int = 100, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """A 100-tree bootstrap forest, every feature tried per split; test predictions."""
     return _tree_job(spark, tables_dir, "forest", trees=trees, max_depth=max_depth)
 
@@ -175,9 +177,13 @@ def feature_ablation_study(spark: SparkSession, tables_dir: str, trees: int = 10
 
 
 def ablation_comparison(
-    spark: SparkSession, tables_dir: str, trees: int = 100, max_depth: int = 8, epochs: int = 5
+    spark: SparkSession, tables_dir: str, trees: int = 100, max_depth: int = FOREST_DEPTH, epochs: int = 100
 ) -> DataFrame:
-    """Forest, neural network and length-1 sequence model accuracy along one removal order."""
+    """Forest, deep network and length-1 sequence model accuracy along one removal order.
+
+    Both networks train for up to `epochs` epochs and stop when the validation loss no longer falls.
+    """
+    cfg = R.deep_config(SEED, epochs)
     splits = study_splits(spark, tables_dir)
     train, test = _split(splits, "train"), _split(splits, "test")
     full = _forest(train, MEASUREMENTS, trees, max_depth)
@@ -186,9 +192,8 @@ def ablation_comparison(
         model = full if k == len(MEASUREMENTS) else _forest(train, kept, trees, max_depth)
         forest_r2 = _metrics_row(R.tree_predictions(model, test, kept))["r2"]
         mlp, _, _ = R.fit_network_regressor(
-            spark, splits, kept, R.SHALLOW, R.shallow_config(SEED, epochs), feature_scaling="standard", target_scaling="minmax"
+            spark, splits, kept, R.DEEP, cfg, feature_scaling="standard", target_scaling="minmax"
         )
-        cfg = R.TrainConfig(epochs=epochs, batch_size=32, learning_rate=1e-3, seed=SEED)
         lstm, _ = R.fit_sequence_regressor(spark, splits, kept, cfg, length=1)
         rows.append((k, removed, forest_r2, _metrics_row(mlp)["r2"], _metrics_row(lstm)["r2"]))
     return spark.createDataFrame(rows, "n_features int, removed string, forest_r2 double, mlp_r2 double, lstm_r2 double")
