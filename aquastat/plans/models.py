@@ -91,7 +91,7 @@ def _split(df: DataFrame, name: str) -> DataFrame:
     return df.where(F.col("split") == name)
 
 
-def _forest(train, features, trees=100, max_depth=10, seed=SEED):
+def _forest(train, features, trees=100, max_depth=FOREST_DEPTH, seed=SEED):
     return R.fit_tree_model(train, features, "forest", trees=trees, max_depth=max_depth, seed=seed)
 
 
@@ -130,7 +130,7 @@ def permutation_importance(model, test: DataFrame, features: list[str], repeats:
     return per.groupBy("feature").agg(F.avg("_drop").alias("perm_mean"), F.stddev_pop("_drop").alias("perm_std"))
 
 
-def feature_importance_study(spark: SparkSession, tables_dir: str, repeats: int = 10, trees: int = 100, max_depth: int = 10) -> DataFrame:
+def feature_importance_study(spark: SparkSession, tables_dir: str, repeats: int = 10, trees: int = 100, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Impurity and permutation importance of the eight measurements, each also scaled by its maximum."""
     from pyspark.sql import Window
 
@@ -163,7 +163,7 @@ def _ablation_steps(order: list[str]):
         yield k, removed, kept
 
 
-def feature_ablation_study(spark: SparkSession, tables_dir: str, trees: int = 100, max_depth: int = 10) -> DataFrame:
+def feature_ablation_study(spark: SparkSession, tables_dir: str, trees: int = 100, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """Forest test accuracy as the least important features are dropped one by one."""
     splits = study_splits(spark, tables_dir)
     train, test = _split(splits, "train"), _split(splits, "test")
@@ -212,7 +212,7 @@ PUBLISHED = [
 
 
 def model_leaderboard(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trees: int = 100, max_depth: int = 10, epochs: int = 30
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, trees: int = 100, max_depth: int = FOREST_DEPTH, epochs: int = 30
 ) -> DataFrame:
     """Six regressors on one 80/20 split after joint fences and min-max scaling."""
     lines = complete_lines(spark, tables_dir)
@@ -267,7 +267,7 @@ def validation_strategies(spark: SparkSession, tables_dir: str, region: str = "i
     return {"temporal": temporal, "spatial": spatial, "random": random}
 
 
-def validation_study(spark: SparkSession, tables_dir: str, region: str = "ireland", trees: int = 100, max_depth: int = 12, epochs: int = 100) -> DataFrame:
+def validation_study(spark: SparkSession, tables_dir: str, region: str = "ireland", trees: int = 100, max_depth: int = FOREST_DEPTH, epochs: int = 100) -> DataFrame:
     """Forest, deep network and sequence regressors under temporal, spatial and random hold-out.
 
     Both networks train for up to `epochs` epochs and stop when the validation loss no longer falls.
@@ -339,7 +339,7 @@ def score_with_saved_regressor(spark: SparkSession, tables_dir: str, model_dir:
     return model.transform(lines).select("row_id", "actual", "predicted")
 
 
-def ireland_regressor_study(spark: SparkSession, tables_dir: str, region: str = "ireland", epochs: int = 100, trees: int = 100, max_depth: int = 10) -> DataFrame:
+def ireland_regressor_study(spark: SparkSession, tables_dir: str, region: str = "ireland", epochs: int = 100, trees: int = 100, max_depth: int = FOREST_DEPTH) -> DataFrame:
     """The study on one region: the deep network (saved with its scalers) and a forest, scored on test."""
     splits = study_splits(spark, tables_dir, region)
     model, _ = train_deep_regressor(spark, splits, epochs)

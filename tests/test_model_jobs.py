@@ -1,5 +1,6 @@
 """The model jobs predict every row they should, and better than the mean would."""
 
+import inspect
 import os
 
 import pytest
@@ -63,3 +64,11 @@ def test_feature_removal_is_judged_by_fully_trained_models(spark, tables_dir, mo
     full = models.R.deep_config()
     assert networks == [(models.R.DEEP, full)] * len(MEASUREMENTS) and sequences == [full] * len(MEASUREMENTS)
     assert set(depths) == {models.FOREST_DEPTH}
+
+
+def test_all_studies_grow_forests_to_the_same_depth():
+    jobs = [
+        models.fit_forest_regressor, models.feature_importance_study, models.feature_ablation_study, models.ablation_comparison,
+        models.model_leaderboard, models.validation_study, models.ireland_regressor_study, models._forest,
+    ]
+    assert {inspect.signature(job).parameters["max_depth"].default for job in jobs} == {models.FOREST_DEPTH}
