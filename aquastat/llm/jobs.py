@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,16 +11,23 @@ from pyspark.sql import functions as F
 from aquastat.llm.curriculum import curriculum_mix
 from aquastat.llm.dart_minhash import near_duplicates
 from aquastat.llm.factorization_machine import fit_toxicity, toxicity_scores
+from aquastat.llm.filter_audit import filter_audit
 from aquastat.llm.histogram_packing import pack_documents
 from aquastat.llm.katz_backoff import katz_scores
 from aquastat.llm.line_frequency import line_frequency_rules
 from aquastat.llm.radix_dedup import radix_groups
+from aquastat.llm.simhash import simhash_components
 from aquastat.llm.suffix_buckets import remove_repeated_bytes
 from aquastat.llm.suffix_trees import remove_repeated_passages
 from aquastat.llm.tables import fold, read_documents
 from aquastat.llm.token_matrices import packed_matrices
 
 
+def reference_sql(name: str) -> str:
+    """The DuckDB SQL that states what the job `name` returns."""
+    return resources.files("aquastat.llm").joinpath(f"{name}.sql").read_text()
+
+
 def vocabulary_file(folder: str | None = None) -> str:
     """The word-level BPE file in `folder`, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -77,6 +85,16 @@ def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(read_documents(spark, tables_dir)).select("doc_id", "class_id", "class_size", "kept")
 
 
+def similar_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents have nearly equal SimHash fingerprints, directly or through others?"""
+    return simhash_components(read_documents(spark, tables_dir))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What does each quality filter remove, depending on which filters ran before it?"""
+    return filter_audit(read_documents(spark, tables_dir), spark.read.parquet(os.path.join(tables_dir, "labels.parquet")))
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 35 words or more that occur elsewhere."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text")

@@ -213,7 +213,8 @@ def test_line_rules_remove_boilerplate_and_keep_the_rest(spark):
 
 
 def test_a_footer_is_boilerplate_however_large_its_host_is(spark):
-    rows = [" ".join(f"w{k}x{i}" for i in range(60)) + ("\nall rights reserved" if k < 11 else "\nseen in ten" if k < 21 else "") for k in range(400)]
+    spell = lambda n: "".join("abcdefghij"[int(d)] for d in str(n))
+    rows = [" ".join(f"{spell(k)}x{spell(i)}" for i in range(60)) + ("\nall rights reserved" if k < 11 else "\nseen in ten" if k < 21 else "") for k in range(400)]
     out = {r.doc_id: r for r in line_frequency_rules(frame(spark, rows)).collect()}
     assert [out[k].n_boilerplate_words for k in range(400)] == [3] * 11 + [0] * 389
     assert all(out[k].kept for k in range(400))

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from aquastat.llm.curriculum import curriculum_mix
 from aquastat.llm.dart_minhash import near_duplicates
 from aquastat.llm.factorization_machine import fit_toxicity, toxicity_scores
+from aquastat.llm.filter_audit import filter_audit
 from aquastat.llm.histogram_packing import pack_documents
 from aquastat.llm.jobs import vocabulary_file
 from aquastat.llm.katz_backoff import katz_scores
 from aquastat.llm.line_frequency import line_frequency_rules
 from aquastat.llm.radix_dedup import radix_groups
+from aquastat.llm.simhash import simhash_components
+from aquastat.llm.spelling_variants import spelling_variants
 from aquastat.llm.suffix_buckets import remove_repeated_bytes
 from aquastat.llm.suffix_trees import remove_repeated_passages
 from aquastat.llm.token_matrices import packed_matrices
@@ -50,6 +53,9 @@ PER_ROW = {
 OTHERS = {
     "katz": lambda docs: katz_scores(docs, F.lit(True)),
     "pieces": lambda docs: pack_documents(docs, vocabulary_file()),
+    "fingerprints": simhash_components,
+    "spelling": lambda docs: spelling_variants(docs, min_length=3, min_count=2),
+    "audit": lambda docs: filter_audit(docs, docs.select("doc_id", F.lit(1).alias("quality"), F.lit(None).cast("int").alias("toxic")), part="source"),
     "matrices": lambda docs: packed_matrices(docs, vocabulary_file()),
 }
 
