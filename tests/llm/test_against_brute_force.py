@@ -256,14 +256,15 @@ def test_best_fit_puts_each_piece_where_it_leaves_least_room():
     assert got == want
 
 
-def test_the_machine_learns_that_only_pairs_are_toxic():
-    """An insult (1) or a group (2) alone is fine; together they are not."""
+@pytest.mark.parametrize("toxic", [lambda insult, group: insult and group, lambda insult, group: insult == group])
+def test_the_machine_learns_what_only_pairs_tell(toxic):
+    """An insult (1) or a group (2) alone is fine; in the second case neither says anything by itself."""
     draw = np.random.default_rng(4)
     terms, labels = [], []
     for _ in range(2000):
         has = draw.random(2) < 0.5
         terms.append(np.unique(np.concatenate([np.array([1, 2])[has], draw.integers(10, 2000, 20)])))
-        labels.append(float(has.all()))
+        labels.append(float(toxic(*has)))
     model = fit(terms[:1500], np.array(labels[:1500]))
     held = terms[1500:]
     scores = model.logits(np.concatenate(held), np.concatenate([[0], np.cumsum([len(t) for t in held])]))
