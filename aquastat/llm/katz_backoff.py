@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructField, StructType
 
-from aquastat.llm.tables import staged
+from aquastat.llm.tables import batches_of, staged
 from aquastat.llm.text_arrays import LOWER, blocks, mix, text_buffer, word_bounds, word_hashes
 from aquastat.session import ship_package
 
@@ -453,12 +453,15 @@ def _evaluate(docs: DataFrame, tables: DataFrame, pairs: DataFrame, words: DataF
         "part", F.lit(False).alias("asks"), F.col("pairs").alias("keys"), "counts", empty.cast("binary").alias("owners"), empty.cast(lookup["doc_ids"].dataType).alias("doc_ids")
     )
     answers = StructType([docs.schema["doc_id"], *(StructField(c, DoubleType()) for c in ("n", "seen", "base", "score"))])
-    sums = (
+    answered = (
         docs.mapInArrow(ask, lookup).union(words.mapInArrow(word_rows, lookup)).union(pairs.mapInArrow(pair_rows, lookup)).union(frequent_pairs)
         .repartition(3 * model.tables, "part").sortWithinPartitions("part", "asks")
         .mapInArrow(answer, answers)
         .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n", "seen", "base", "score")])
     )
+    # A row here holds the numbers of a whole block of documents, so few of them make a batch.
+    with batches_of(docs.sparkSession, "4m"):
+        sums = staged(answered, "scores")
     each = float(np.log10(model.total + 0.5 * (model.types + 1)))
     return sums.select(
         "doc_id", F.col("n").cast("long").alias("n_tokens"), F.round("seen").cast("long").alias("n_known"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,18 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def batches_of(spark: SparkSession, size: str) -> Iterator[None]:
+    """Within this context, Python workers get their rows in Arrow batches of about `size` bytes."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
+
+
 def bundled(columns: list[str], text: str) -> list[Column]:
     """The columns of a row in one struct, and its text apart, so that a text nobody asks for is not moved."""
     return [F.struct(F.lit(0).alias("-"), *[F.col(c) for c in columns if c != text]).alias("row"), F.col(text).alias("text")]
