@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquastat.config import TARGET
-from aquastat.operators.neural import NetworkSpec, TrainConfig, prediction_column, train_network
+from aquastat.operators.neural import NetworkSpec, TrainConfig, prediction_column, prediction_columns, train_network, train_networks
 from aquastat.operators.scaling import MinMaxScale, StandardScale
 from aquastat.operators.timeseries import station_sequences
 
@@ -99,7 +99,10 @@ def tree_memory_mb(spark: SparkSession) -> int:
     return int(max(16, min(256, heap / (4 * cores))))
 
 
-def tree_estimator(kind: str, seed: int = 42, trees: int = 100, max_depth: int = 12, max_bins: int = 64, memory_mb: int = 256):
+ROWS_PER_TREE_TASK = 5_000
+
+
+def tree_estimator(kind: str, seed: int = 42, trees: int = 100, max_depth: int = 12, max_bins: int = 32, memory_mb: int = 256):
     """MLlib tree regressors with the study's settings set explicitly.
 
     tree: one deep squared-error tree; forest: bootstrap forest trying every
@@ -119,7 +122,8 @@ def tree_estimator(kind: str, seed: int = 42, trees: int = 100, max_depth: int =
 
 
 def fit_tree_model(train: DataFrame, features: list[str], kind: str, target: str = TARGET, **kw):
-    data = _assembled(train, features).withColumn("_label", F.col(target))
+    # Every task sends a full table of split statistics per level, so small inputs get few tasks.
+    data = _assembled(train, features).withColumn("_label", F.col(target)).coalesce(max(1, -(-train.count() // ROWS_PER_TREE_TASK)))
     kw.setdefault("memory_mb", tree_memory_mb(train.sparkSession))
     return tree_estimator(kind, **kw).fit(data)
 
@@ -143,6 +147,10 @@ def deep_config(seed: int = 42, epochs: int = 100) -> TrainConfig:
     return TrainConfig(epochs=epochs, batch_size=256, learning_rate=1e-3, patience=10, lr_patience=5, min_lr=1e-6, seed=seed)
 
 
+def sequence_config(seed: int = 42, epochs: int = 100) -> TrainConfig:
+    return TrainConfig(epochs=epochs, batch_size=32, learning_rate=1e-3, patience=10, seed=seed)
+
+
 def fit_network_regressor(
     spark: SparkSession,
     splits: DataFrame,
@@ -215,6 +223,33 @@ def fit_sequence_regressor(
     return test, history
 
 
+def fit_networks_on_subsets(
+    spark: SparkSession, splits: DataFrame, features: list[str], subsets: list[list[str]], cfg: TrainConfig, units: int = 50, target: str = TARGET
+) -> DataFrame:
+    """The deep network and a one-line LSTM on each subset of the features, all trained together.
+
+    Features are standardised and the target is min-max scaled on training
+    rows. Returns (model, subset, n_test, mse, rmse, mae, r2) on test rows in
+    target units, `subset` being its place in `subsets`.
+    """
+    train = splits.where(F.col("split") == "train")
+    scaler = StandardScale(inputCols=features).fit(train)
+    tscaler = MinMaxScale(inputCols=[target], outputCols=["_label"]).fit(train)
+    data = tscaler.transform(scaler.transform(splits)).withColumn("_x", F.array(*[F.col(f).cast("double") for f in features]))
+    nets = []
+    for k, kept in enumerate(subsets):
+        own = dict(n_inputs=len(kept), inputs=[features.index(f) for f in kept])
+        nets += [("mlp", k, NetworkSpec(**own, **DEEP)), ("lstm", k, NetworkSpec(**own, hidden=[units], kind="lstm"))]
+    specs = [spec for _, _, spec in nets]
+    fitted = train_networks(spark, data.where(F.col("split") == "train"), data.where(F.col("split") == "val"), specs, cfg, "_x", "_label")
+    scored = data.where(F.col("split") == "test").select(
+        F.col(target).alias("actual"), F.posexplode(prediction_columns(spark, specs, [w for w, _ in fitted], "_x")).alias("net", "scaled")
+    )
+    metrics = regression_metrics(scored.select("net", "actual", tscaler.inverse(target, F.col("scaled")).alias("predicted")), ["net"])
+    names = F.array(*[F.struct(F.lit(model).alias("model"), F.lit(k).alias("subset")) for model, k, _ in nets])
+    return metrics.select(names[F.col("net")].alias("of"), "*").select("of.*", "n_test", "mse", "rmse", "mae", "r2")
+
+
 # Importance ----------------------------------------------------------------
 
 

@@ -77,6 +77,8 @@ JOBS = {
     "feature_importance_study": models.feature_importance_study,
     "feature_ablation_study": models.feature_ablation_study,
     "ablation_comparison": models.ablation_comparison,
+    "neural_ablation_curves": models.neural_ablation_curves,
+    "neural_training_histories": models.neural_training_histories,
     "model_leaderboard": models.model_leaderboard,
     "validation_study": models.validation_study,
     "train_and_save_regressor": models.train_and_save_regressor,

@@ -15,11 +15,11 @@ from aquastat.operators import spatial as G
 from aquastat.operators import splits as S
 from aquastat.operators import stations as ST
 from aquastat.operators.cleaning import iqr_filter_joint
-from aquastat.operators.neural import NeuralRegressionModel, history_frame
+from aquastat.operators.neural import NetworkSpec, NeuralRegressionModel, history_frame, train_network
 from aquastat.operators.ordering import global_position
 from aquastat.operators.scaling import MinMaxScale, StandardScale
 from aquastat.plans.preparation import clean_and_split
-from aquastat.session import new_output_dir, shared_dir
+from aquastat.session import new_output_dir, shared_dir, side_by_side
 from aquastat.sources.tables import samples, site_coords
 from aquastat.sources.writers import write_csv
 
@@ -78,11 +78,10 @@ def fit_mlp_regressor(spark: SparkSession, tables_dir: str, epochs: int = 30, se
     return test
 
 
-def fit_lstm_regressor(spark: SparkSession, tables_dir: str, epochs: int = 30, seed: int = SEED) -> DataFrame:
+def fit_lstm_regressor(spark: SparkSession, tables_dir: str, epochs: int = 100, seed: int = SEED) -> DataFrame:
     """One 50-unit LSTM over four-line station sequences; predictions for test sequences."""
     splits = study_splits(spark, tables_dir)
-    cfg = R.TrainConfig(epochs=epochs, batch_size=32, learning_rate=1e-3, patience=10, seed=seed)
-    test, _ = R.fit_sequence_regressor(spark, splits, MEASUREMENTS, cfg)
+    test, _ = R.fit_sequence_regressor(spark, splits, MEASUREMENTS, R.sequence_config(seed, epochs))
     return test
 
 
@@ -163,16 +162,35 @@ def _ablation_steps(order: list[str]):
         yield k, removed, kept
 
 
-def feature_ablation_study(spark: SparkSession, tables_dir: str, trees: int = 100, max_depth: int = FOREST_DEPTH) -> DataFrame:
-    """Forest test accuracy as the least important features are dropped one by one."""
-    splits = study_splits(spark, tables_dir)
+def _feature_removal(splits: DataFrame, trees: int, max_depth: int, cfg: R.TrainConfig | None = None) -> tuple[list, list[dict], list]:
+    """The steps of `_ablation_steps`, the forest's test metrics at each, and the networks' if `cfg` is given.
+
+    The full forest fixes the order. After that no fit waits for another: the
+    forests grow side by side while the networks train together.
+    """
+    spark = splits.sparkSession
     train, test = _split(splits, "train"), _split(splits, "test")
     full = _forest(train, MEASUREMENTS, trees, max_depth)
-    rows = []
-    for k, removed, kept in _ablation_steps(removal_order(full, MEASUREMENTS)):
-        model = full if k == len(MEASUREMENTS) else _forest(train, kept, trees, max_depth)
-        m = _metrics_row(R.tree_predictions(model, test, kept))
-        rows.append((k, removed, m["r2"], m["rmse"]))
+    steps = list(_ablation_steps(removal_order(full, MEASUREMENTS)))
+
+    def grow(kept):
+        model = full if len(kept) == len(MEASUREMENTS) else _forest(train, kept, trees, max_depth)
+        return _metrics_row(R.tree_predictions(model, test, kept))
+
+    fits = [lambda kept=kept: grow(kept) for _, _, kept in steps]
+    if cfg:
+        fits.append(lambda: R.fit_networks_on_subsets(spark, splits, MEASUREMENTS, [kept for _, _, kept in steps], cfg).collect())
+    results = side_by_side(spark, fits)
+    return steps, results[: len(steps)], results[len(steps)] if cfg else []
+
+
+def feature_ablation_study(spark: SparkSession, tables_dir: str, trees: int = 100, max_depth: int = FOREST_DEPTH) -> DataFrame:
+    """Forest test accuracy as the least important features are dropped one by one.
+
+    `neural_ablation_curves` repeats the curve with two networks, `ablation_comparison` lays all three side by side.
+    """
+    steps, forests, _ = _feature_removal(study_splits(spark, tables_dir), trees, max_depth)
+    rows = [(k, removed, m["r2"], m["rmse"]) for (k, removed, _), m in zip(steps, forests)]
     return spark.createDataFrame(rows, "n_features int, removed string, r2 double, rmse double")
 
 
@@ -183,22 +201,36 @@ def ablation_comparison(
 
     Both networks train for up to `epochs` epochs and stop when the validation loss no longer falls.
     """
-    cfg = R.deep_config(SEED, epochs)
-    splits = study_splits(spark, tables_dir)
-    train, test = _split(splits, "train"), _split(splits, "test")
-    full = _forest(train, MEASUREMENTS, trees, max_depth)
-    rows = []
-    for k, removed, kept in _ablation_steps(removal_order(full, MEASUREMENTS)):
-        model = full if k == len(MEASUREMENTS) else _forest(train, kept, trees, max_depth)
-        forest_r2 = _metrics_row(R.tree_predictions(model, test, kept))["r2"]
-        mlp, _, _ = R.fit_network_regressor(
-            spark, splits, kept, R.DEEP, cfg, feature_scaling="standard", target_scaling="minmax"
-        )
-        lstm, _ = R.fit_sequence_regressor(spark, splits, kept, cfg, length=1)
-        rows.append((k, removed, forest_r2, _metrics_row(mlp)["r2"], _metrics_row(lstm)["r2"]))
+    steps, forests, networks = _feature_removal(study_splits(spark, tables_dir), trees, max_depth, R.deep_config(SEED, epochs))
+    r2 = {(n["model"], n["subset"]): n["r2"] for n in networks}
+    rows = [(k, removed, m["r2"], r2["mlp", at], r2["lstm", at]) for at, ((k, removed, _), m) in enumerate(zip(steps, forests))]
     return spark.createDataFrame(rows, "n_features int, removed string, forest_r2 double, mlp_r2 double, lstm_r2 double")
 
 
+def neural_ablation_curves(spark: SparkSession, tables_dir: str, trees: int = 100, max_depth: int = FOREST_DEPTH, epochs: int = 100) -> DataFrame:
+    """Accuracy and error of the deep network and the one-line sequence model along the forest's removal order."""
+    splits = study_splits(spark, tables_dir)
+    full = _forest(_split(splits, "train"), MEASUREMENTS, trees, max_depth)
+    steps = list(_ablation_steps(removal_order(full, MEASUREMENTS)))
+    networks = R.fit_networks_on_subsets(spark, splits, MEASUREMENTS, [kept for _, _, kept in steps], R.deep_config(SEED, epochs))
+    sizes = spark.createDataFrame([(at, k, removed) for at, (k, removed, _) in enumerate(steps)], "subset int, n_features int, removed string")
+    return networks.join(F.broadcast(sizes), "subset").select("model", "n_features", "removed", "n_test", "r2", "rmse")
+
+
+def neural_training_histories(spark: SparkSession, tables_dir: str, epochs: int = 30, max_epochs: int = 100, seed: int = SEED) -> DataFrame:
+    """Losses after each epoch of the networks that `fit_mlp_regressor` and `fit_lstm_regressor` train."""
+    splits = study_splits(spark, tables_dir)
+    fits = [
+        lambda: R.fit_network_regressor(spark, splits, MEASUREMENTS, R.SHALLOW, R.shallow_config(seed, epochs))[1],
+        lambda: R.fit_sequence_regressor(spark, splits, MEASUREMENTS, R.sequence_config(seed, max_epochs))[1],
+    ]
+    rows = [
+        (model, h["epoch"], h["train_mse"], h["val_mse"])
+        for model, history in zip(("mlp", "lstm"), side_by_side(spark, fits)) for h in history
+    ]
+    return spark.createDataFrame(rows, "model string, epoch int, train_mse double, val_mse double")
+
+
 # Published figures the leaderboard is compared with: Karim et al. (2025),
 # Table 7, as (model, MSE, RMSE, MAE, R2).
 PUBLISHED = [
@@ -273,18 +305,23 @@ def validation_study(spark: SparkSession, tables_dir: str, region: str = "irelan
     Both networks train for up to `epochs` epochs and stop when the validation loss no longer falls.
     """
     cfg = R.deep_config(SEED, epochs)
-    results = []
-    for strategy, split in validation_strategies(spark, tables_dir, region).items():
-        split = split.checkpoint()
-        forest = _forest(_split(split, "train"), MEASUREMENTS, trees, max_depth)
-        preds = {"forest": R.tree_predictions(forest, _split(split, "test"), MEASUREMENTS)}
-        preds["mlp"], _, _ = R.fit_network_regressor(
-            spark, split, MEASUREMENTS, R.DEEP, cfg, feature_scaling="standard", target_scaling="minmax"
-        )
-        preds["lstm"], _ = R.fit_sequence_regressor(spark, split, MEASUREMENTS, cfg, length=4)
-        for model, p in preds.items():
-            m = _metrics_row(p)
-            results.append((model, strategy, m["n_test"], m["r2"] if m["n_test"] else None, m["rmse"], m["mae"]))
+    splits = {strategy: split.checkpoint() for strategy, split in validation_strategies(spark, tables_dir, region).items()}
+
+    def forest(split):
+        return R.tree_predictions(_forest(_split(split, "train"), MEASUREMENTS, trees, max_depth), _split(split, "test"), MEASUREMENTS)
+
+    def mlp(split):
+        return R.fit_network_regressor(spark, split, MEASUREMENTS, R.DEEP, cfg, feature_scaling="standard", target_scaling="minmax")[0]
+
+    def lstm(split):
+        return R.fit_sequence_regressor(spark, split, MEASUREMENTS, cfg, length=4)[0]
+
+    # Nine fits that don't depend on each other.
+    pairs = [(fit, strategy) for fit in (forest, mlp, lstm) for strategy in splits]
+    metrics = side_by_side(spark, [lambda fit=fit, split=splits[strategy]: _metrics_row(fit(split)) for fit, strategy in pairs])
+    results = [
+        (fit.__name__, strategy, m["n_test"], m["r2"] if m["n_test"] else None, m["rmse"], m["mae"]) for (fit, strategy), m in zip(pairs, metrics)
+    ]
     return spark.createDataFrame(results, "model string, strategy string, n_test bigint, r2 double, rmse double, mae double")
 
 
@@ -300,8 +337,6 @@ def train_deep_regressor(spark: SparkSession, splits: DataFrame, epochs: int = 1
     ts = MinMaxScale(inputCols=[TARGET], outputCols=["_label"]).fit(train)
     arr = SQLTransformer(statement=f"SELECT *, array({', '.join(MEASUREMENTS)}) AS _x FROM __THIS__")
     data = arr.transform(ts.transform(xs.transform(splits)))
-    from aquastat.operators.neural import NetworkSpec, train_network
-
     spec = NetworkSpec(n_inputs=len(MEASUREMENTS), **R.DEEP)
     weights, history = train_network(spark, _split(data, "train"), _split(data, "val"), spec, R.deep_config(SEED, epochs), "_x", "_label")
     net = NeuralRegressionModel.from_training(spec, weights, featuresCol="_x", predictionCol="_scaled_prediction")

@@ -5,9 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by spark.checkpoint.dir.
@@ -57,3 +63,13 @@ def ship_package(spark: SparkSession) -> None:
     archive = shutil.make_archive(os.path.join(folder, "aquastat"), "zip", root_dir=root, base_dir="aquastat")
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def side_by_side(spark: SparkSession, jobs: list[Callable[[], T]], limit: int = 8) -> list[T]:
+    """Runs jobs that don't depend on each other at the same time, so that small ones share the cluster.
+
+    Returns their results in order; the first error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max_workers=limit) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]

@@ -1,19 +1,25 @@
 """Readers for the laboratories' headered CSV deliveries.
 
-The delivered measurement file uses descriptive headers; it is read by name
-with a fixed all-text schema (extra columns and column order do not matter),
-renamed to the table's column names and typed with try_cast, so junk in a
-numeric column becomes null instead of failing the read.
+Deliveries have descriptive headings, in any order and among others. Columns
+are found by these headings, renamed to the table's names and typed with
+try_cast, so junk in a numeric column becomes null instead of failing the read.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from aquastat.config import MEASUREMENTS, TARGET
+from aquastat.functions import nan_to_null, parse_day_first
+
 # Delivered header -> column name of the samples table.
 MEASUREMENT_HEADERS = {
+    "Sample": "row_id",
     "Area": "station",
     "Waterbody Type": "waterbody_type",
     "Date": "sample_date",
@@ -29,24 +35,48 @@ MEASUREMENT_HEADERS = {
     "CCME_WQI": "category",
 }
 
-TEXT_COLUMNS = {"station", "waterbody_type", "sample_date", "category"}
+# Quoted values may hold line breaks, doubled quotes and outer white space.
+_AS_WRITTEN = {"header": True, "multiLine": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
+def delivery_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The deliveries below `root`, one folder region=<name> each, by region."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    folders = {f.getPath().getName(): f.getPath().toString() for f in found if f.isDirectory()}
+    return {name.removeprefix("region="): folder for name, folder in sorted(folders.items()) if name.startswith("region=")}
 
-def read_measurement_csv(spark: SparkSession, path: str, region: str | None = None) -> DataFrame:
-    """Delivered measurement CSV as sample lines (without row_id, region or loaded_at unless given).
 
-    Columns missing from the file come back as null; numbers are try_cast to
-    double and NaN text reads as NaN, which the typed view turns into null.
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """One delivery of sample lines: a file, or a folder of files with equal headings.
+
+    station, waterbody_type and category come as written, except that empty
+    text in the last two is null. obs_date is null where no day can be read.
+    Raises ValueError, naming them, if headings are missing.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", False).csv(path)
-    cols = []
-    for header, name in MEASUREMENT_HEADERS.items():
-        c = F.col(f"`{header}`") if header in raw.columns else F.lit(None).cast("string")
-        cols.append((c if name in TEXT_COLUMNS else F.trim(c).try_cast("double")).alias(name))
-    out = raw.select(*cols)
-    if region is not None:
-        out = out.withColumn("region", F.lit(region))
-    return out
+    headings = spark.read.options(**_AS_WRITTEN).csv(path).columns
+    missing = [h for h in MEASUREMENT_HEADERS if h not in headings]
+    if missing:
+        raise ValueError(f"{path} lacks the headings {', '.join(missing)}")
+    text = StructType([StructField(h, StringType()) for h in headings])
+    lines = spark.read.schema(text).options(**_AS_WRITTEN).csv(path)
+    lines = lines.select(*[F.col(f"`{h}`").alias(name) for h, name in MEASUREMENT_HEADERS.items()])
+    return lines.select(
+        F.col("row_id").try_cast("long").alias("row_id"),
+        "station",
+        F.nullif("waterbody_type", F.lit("")).alias("waterbody_type"),
+        parse_day_first("sample_date").alias("obs_date"),
+        *[nan_to_null(F.col(c).try_cast("double")).alias(c) for c in [*MEASUREMENTS, TARGET]],
+        F.nullif("category", F.lit("")).alias("category"),
+    )
+
+
+def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """All deliveries below `root` as one table; the region is the one that a delivery's folder names."""
+    folders = delivery_folders(spark, root)
+    if not folders:
+        raise FileNotFoundError(f"no folder region=<name> in {root}")
+    return reduce(DataFrame.unionByName, [read_delivery(spark, path).withColumn("region", F.lit(region)) for region, path in folders.items()])
 
 
 def read_first_existing(spark: SparkSession, paths: list[str], schema) -> DataFrame:

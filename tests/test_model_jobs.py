@@ -38,34 +38,6 @@ def test_one_line_sequences_include_undated_lines(spark, tables_dir):
     assert predicted.count() == splits.where("split = 'test'").count()
 
 
-def test_feature_removal_is_judged_by_fully_trained_models(spark, tables_dir, monkeypatch):
-    depths, networks, sequences = [], [], []
-    forest = models._forest
-
-    def small_forest(train, features, trees, max_depth):
-        depths.append(max_depth)
-        return forest(train, features, 1, 2)
-
-    def constant(splits):
-        return splits.where("split = 'test'").select("row_id", F.col(models.TARGET).alias("actual"), F.lit(0.0).alias("predicted"))
-
-    def network(spark, splits, features, layers, cfg, **scaling):
-        networks.append((layers, cfg))
-        return constant(splits), None, None
-
-    def sequence(spark, splits, features, cfg, length):
-        sequences.append(cfg)
-        return constant(splits), None
-
-    monkeypatch.setattr(models, "_forest", small_forest)
-    monkeypatch.setattr(models.R, "fit_network_regressor", network)
-    monkeypatch.setattr(models.R, "fit_sequence_regressor", sequence)
-    assert models.ablation_comparison(spark, tables_dir).count() == len(MEASUREMENTS)
-    full = models.R.deep_config()
-    assert networks == [(models.R.DEEP, full)] * len(MEASUREMENTS) and sequences == [full] * len(MEASUREMENTS)
-    assert set(depths) == {models.FOREST_DEPTH}
-
-
 def test_all_studies_grow_forests_to_the_same_depth():
     jobs = [
         models.fit_forest_regressor, models.feature_importance_study, models.feature_ablation_study, models.ablation_comparison,
