@@ -32,7 +32,7 @@ from aquastat.session import ship_package
 
 HEAD = 1 << 18
 GOOD_TURING_UP_TO = 5
-TOKENS_PER_TABLE = 4_000_000
+TOKENS_PER_TABLE = 2_000_000
 MIN_TABLES = 8
 END = np.uint64(1)
 RARE = 1 << 62  # words outside the most frequent ones have numbers from here on
@@ -460,7 +460,7 @@ def _evaluate(docs: DataFrame, tables: DataFrame, pairs: DataFrame, words: DataF
         .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n", "seen", "base", "score")])
     )
     # A row here holds the numbers of a whole block of documents, so few of them make a batch.
-    with batches_of(docs.sparkSession, "4m"):
+    with batches_of(docs.sparkSession, "1m"):
         sums = staged(answered, "scores")
     each = float(np.log10(model.total + 0.5 * (model.types + 1)))
     return sums.select(
