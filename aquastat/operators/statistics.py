@@ -1,54 +1,92 @@
 """Distribution statistics: exact quantiles, histograms, densities, rank correlation.
 
-Exact quantiles work on counts of distinct values: lines are first reduced
-to (group, value, count) with a map-side combined aggregate, then each
-group's distinct values are sorted once to find the order statistics at
-the interpolation positions. The sort can spill, so groups with very many
-lines are no problem as long as measurement values repeat, as lab-rounded
-measurements do.
+Exact quantiles are found by selection, not by sorting: lines are counted in
+ranges of values, and only the ranges that hold a wanted rank are split
+further. Each pass is one aggregate whose shuffle holds a row per range.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+
+
+RANGES = 256  # parts that one pass splits a range of values into
+
+
+def _select_ranks(vals: DataFrame, groups: list[str], ranks) -> tuple[dict, dict]:
+    """The values at the 0-based ranks `ranks(n)` of each group, and each group's n.
+
+    `vals` holds the groups and a double `_v`, without nulls. Only counts per
+    range reach the driver. A range shrinks to the values found in it, so every
+    pass parts its smallest value from its largest and the search always ends.
+    """
+    spark = vals.sparkSession
+    sizes, found = {}, {}
+    first = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi"))
+    wanted = {}  # (group, rank) -> (smallest value, largest value, lines below it)
+    for *group, n, lo, hi in first.collect():
+        if n:
+            sizes[tuple(group)] = n
+            wanted |= {(tuple(group), rank): (lo, hi, 0) for rank in ranks(n)}
+    key_type = vals.select(*groups).schema
+    while True:
+        found |= {at: lo for at, (lo, hi, _) in wanted.items() if lo == hi}
+        wanted = {at: r for at, r in wanted.items() if at not in found}
+        if not wanted:
+            return found, sizes
+        open_ranges = sorted({(group, *r) for (group, _), r in wanted.items()}, key=lambda r: (r[3], r[1]))
+        schema = StructType([*key_type.fields, StructField("_range", IntegerType()), StructField("_lo", DoubleType()), StructField("_hi", DoubleType())])
+        table = spark.createDataFrame([(*group, k, lo, hi) for k, (group, lo, hi, _) in enumerate(open_ranges)], schema)
+        # A few ranges per group: a small table, joined without moving the lines.
+        inside = vals.join(F.broadcast(table), groups) if groups else vals.crossJoin(F.broadcast(table))
+        share = F.try_divide(F.col("_v") / 2 - F.col("_lo") / 2, F.col("_hi") / 2 - F.col("_lo") / 2)
+        part = (
+            F.when(F.col("_v") == F.col("_lo"), 0).when(F.col("_v") == F.col("_hi"), RANGES)
+            .when(share.isNull() | F.isnan(share), 1).otherwise(F.floor(share * (RANGES - 1)).cast("int"))
+        )
+        counts = inside.where(F.col("_v").between(F.col("_lo"), F.col("_hi"))).groupBy("_range", part.alias("_part")).agg(
+            F.count(F.lit(1)).alias("c"), F.min("_v").alias("lo"), F.max("_v").alias("hi")
+        )
+        parts = defaultdict(list)
+        for r in sorted(counts.collect()):
+            parts[r["_range"]].append((r["c"], r["lo"], r["hi"]))
+        number = {r: k for k, r in enumerate(open_ranges)}
+        for (group, rank), r in wanted.items():
+            below = r[2]
+            for c, lo, hi in parts[number[(group, *r)]]:
+                if rank < below + c:
+                    wanted[group, rank] = (lo, hi, below)
+                    break
+                below += c
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: dict[str, float]) -> DataFrame:
     """Linearly interpolated quantiles at position (n - 1) q per group.
 
     Returns the group columns, n (values counted) and one column per entry
-    of `qs` (name -> fraction). Nulls are skipped.
+    of `qs` (name -> fraction). Null values and null groups are skipped.
+    Meant for groups such as classes and measurements: the driver keeps one
+    row for each.
     """
-    vals = df.where(F.col(value).isNotNull())
-    counts = vals.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("_upto", F.sum("_c").over(w)).withColumn("_below", F.col("_upto") - F.col("_c"))
-    sizes = counts.groupBy(*groups).agg(F.sum("_c").alias("_nn"))
-    cum = cum.join(sizes, groups)
-    aggs = []
-    for name, q in qs.items():
-        p = (F.col("_nn") - 1) * F.lit(q)
-        lo, hi = F.floor(p), F.ceil(p)
-        aggs += [
-            F.max(F.when((F.col("_below") <= lo) & (lo < F.col("_upto")), F.col(value))).alias(f"_{name}_lo"),
-            F.max(F.when((F.col("_below") <= hi) & (hi < F.col("_upto")), F.col(value))).alias(f"_{name}_hi"),
-            F.max(p - lo).alias(f"_{name}_f"),
-        ]
-    out = cum.groupBy(*groups).agg(F.max("_nn").alias("n"), *aggs)
-    return out.select(
-        *groups,
-        "n",
-        *[
-            (F.col(f"_{k}_lo") + (F.col(f"_{k}_hi") - F.col(f"_{k}_lo")) * F.col(f"_{k}_f")).alias(k)
-            for k in qs
-        ],
-    )
+    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).dropna()
+    found, sizes = _select_ranks(vals, groups, lambda n: {f((n - 1) * q) for q in qs.values() for f in (math.floor, math.ceil)})
+    rows = []
+    for group, n in sizes.items():
+        row = [*group, n]
+        for q in qs.values():
+            at = (n - 1) * q
+            lo, hi = found[group, math.floor(at)], found[group, math.ceil(at)]
+            row.append(lo + (hi - lo) * (at - math.floor(at)))
+        rows.append(tuple(row))
+    fields = [*df.select(*groups).schema.fields, StructField("n", LongType()), *[StructField(k, DoubleType()) for k in qs]]
+    return df.sparkSession.createDataFrame(rows, StructType(fields))
 
 
 def histogram(df: DataFrame, value: str, bins: int, groups: list[str] | None = None, count_name: str = "n") -> DataFrame:
@@ -129,18 +167,30 @@ def kde_grid(df: DataFrame, groups: list[str], value: str, points: int = 100) ->
     )
 
 
-def average_ranks(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Average rank of `value` within `group`: smaller values plus (ties + 1) / 2.
+def _centred_rank(count: str, group: str, value: str):
+    """Average rank of a distinct value among its group's lines, less the mean rank of the group."""
+    below = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.sum(count).over(Window.partitionBy(group))
+    return F.sum(count).over(below) - (F.col(count) - 1) / 2.0 - (total + 1) / 2.0
+
+
+def rank_correlation(df: DataFrame, group: str, x: str, y: str) -> DataFrame:
+    """Spearman's rho of `x` and `y` in each group, ties at their average rank: (group, n, rho).
 
-    Ranks are computed on the distinct values with their counts and joined
-    back, so ties cost nothing and only distinct values are sorted.
+    Works on counts of distinct (x, y): each distinct y gets its rank, the
+    ranks are summed up at each distinct x, and one rank of x multiplies the
+    sum. Lines are never joined back to ranks, and a value that many lines
+    share is one row. rho is null if a side is constant.
     """
-    counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(
-        group, value, (F.coalesce(F.sum("_c").over(w), F.lit(0)) + (F.col("_c") + 1) / 2.0).alias(name)
+    joint = df.groupBy(group, x, y).agg(F.count(F.lit(1)).alias("_c"))
+    ranks = joint.groupBy(group, y).agg(F.sum("_c").alias("_cy")).select(group, y, "_cy", _centred_rank("_cy", group, y).alias("_ry"))
+    spread = ranks.groupBy(group).agg(F.sum(F.col("_cy") * F.col("_ry") ** 2).alias("_yy"))
+    at_x = joint.join(ranks, [group, y]).groupBy(group, x).agg(F.sum("_c").alias("_cx"), F.sum(F.col("_c") * F.col("_ry")).alias("_sy"))
+    sums = at_x.select(group, "_cx", "_sy", _centred_rank("_cx", group, x).alias("_rx")).groupBy(group).agg(
+        F.sum("_cx").alias("n"), F.sum(F.col("_rx") * F.col("_sy")).alias("_xy"), F.sum(F.col("_cx") * F.col("_rx") ** 2).alias("_xx")
     )
-    return df.join(ranks, [group, value])
+    scale = F.sqrt("_xx") * F.sqrt("_yy")
+    return sums.join(spread, group).select(group, "n", F.when(scale > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_xy") / scale))).alias("rho"))
 
 
 def _betacf(a: float, b: float, x: float) -> float:

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from aquastat.config import LOW_IS_BAD, MEASUREMENTS, TARGET
 from aquastat.operators.melt import melt_measurements
 from aquastat.operators.statistics import (
-    average_ranks,
     correlation_p_value,
     exact_quantiles,
     histogram,
     kde_grid,
+    rank_correlation,
 )
-from aquastat.operators.timeseries import safe_corr
 from aquastat.session import ship_package
 from aquastat.sources.tables import samples
 
@@ -34,12 +33,8 @@ def spearman_with_target(spark: SparkSession, tables_dir: str, target: str = TAR
     """
     ship_package(spark)
     s = samples(spark, tables_dir)
-    long = melt_measurements(s.where(F.col(target).isNotNull()), ["row_id", target], MEASUREMENTS)
-    ranked = average_ranks(long, "measurement", "value", "_rx")
-    ranked = average_ranks(ranked, "measurement", target, "_ry")
-    stats = ranked.groupBy("measurement").agg(
-        F.count(F.lit(1)).alias("n"), safe_corr(F.col("_ry"), F.col("_rx")).alias("_rho")
-    )
+    long = melt_measurements(s.where(F.col(target).isNotNull()), [target], MEASUREMENTS)
+    stats = rank_correlation(long, "measurement", "value", target).withColumnRenamed("rho", "_rho")
     names = spark.createDataFrame([(m,) for m in MEASUREMENTS], "measurement string")
     stats = names.join(stats, "measurement", "left").withColumn("n", F.coalesce("n", F.lit(0)).cast("long"))
     rho = F.when(F.col("n") >= 3, F.col("_rho"))

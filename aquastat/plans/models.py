@@ -101,30 +101,22 @@ def _metrics_row(pred: DataFrame) -> dict:
 def permutation_importance(model, test: DataFrame, features: list[str], repeats: int = 10, seed: int = SEED) -> DataFrame:
     """Drop in test R^2 when one feature's values are shuffled among test rows, without refitting.
 
-    For every repeat and feature, test rows are ranked by a seeded hash; the
-    row at shuffled rank k hands its value to the row at rank k in row_id
-    order. All repeats and features are scored in one transform and one
-    grouped metric aggregate. Returns (feature, perm_mean, perm_std).
+    Every repeat pairs each test row with a donor row, the one at the same
+    place in a seeded hash order. The donor serves all features: each is
+    replaced in turn, in a copy of the row made after the pairing. All copies
+    are scored in one transform and one grouped aggregate. Returns (feature,
+    perm_mean, perm_std).
     """
     base_r2 = _metrics_row(R.tree_predictions(model, test, features))["r2"]
-    keys = F.explode(F.array(*[F.struct(F.lit(r).alias("rep"), F.lit(f).alias("feature")) for r in range(repeats) for f in features]))
-    base = global_position(test.select("row_id", *features, TARGET), ["row_id"], name="_bpos")
-    exploded = base.select("*", keys.alias("_k")).select("*", "_k.rep", "_k.feature").drop("_k")
-    value = F.lit(None).cast("double")
-    for f in features:
-        value = F.when(F.col("feature") == f, F.col(f)).otherwise(value)
-    hashed = exploded.withColumn("_h", F.md5(F.concat_ws(":", F.lit(seed), F.col("rep"), F.col("feature"), F.col("row_id"))))
-    ranked = global_position(hashed.select("rep", "feature", "_h", "row_id", value.alias("_donor")), ["rep", "feature", "_h", "row_id"], name="_g")
-    starts = ranked.groupBy("rep", "feature").agg(F.min("_g").alias("_g0"))
-    donors = ranked.join(F.broadcast(starts), ["rep", "feature"]).select(
-        "rep", "feature", (F.col("_g") - F.col("_g0")).alias("_bpos"), "_donor"
-    )
-    permuted = exploded.join(donors, ["rep", "feature", "_bpos"])
-    for f in features:
-        permuted = permuted.withColumn(f, F.when(F.col("feature") == f, F.col("_donor")).otherwise(F.col(f)))
-    scored = model.transform(R._assembled(permuted, features)).select(
-        "rep", "feature", F.col(TARGET).alias("actual"), "predicted"
-    )
+    n = test.count()
+    repeated = F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))).alias("rep")
+    base = global_position(test.select("row_id", *features, TARGET), ["row_id"], name="_at").select("*", repeated)
+    hashed = test.select("row_id", F.struct(*features).alias("_donor"), repeated).withColumn("_h", F.xxhash64(F.lit(seed), "rep", "row_id"))
+    # Every repeat has n rows, so its places follow from the order of all.
+    donors = global_position(hashed, ["rep", "_h", "row_id"], name="_g").select("rep", (F.col("_g") - F.col("rep") * n).alias("_at"), "_donor")
+    variants = [F.struct(F.lit(f).alias("feature"), *[F.col(f"_donor.{g}" if g == f else g).alias(g) for g in features]) for f in features]
+    permuted = base.join(donors, ["rep", "_at"]).select("rep", TARGET, F.explode(F.array(*variants)).alias("_v")).select("rep", TARGET, "_v.*")
+    scored = model.transform(R._assembled(permuted, features)).select("rep", "feature", F.col(TARGET).alias("actual"), "predicted")
     per = R.regression_metrics(scored, ["rep", "feature"]).withColumn("_drop", F.lit(base_r2) - F.col("r2"))
     return per.groupBy("feature").agg(F.avg("_drop").alias("perm_mean"), F.stddev_pop("_drop").alias("perm_std"))
 

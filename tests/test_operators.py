@@ -13,7 +13,7 @@ from aquastat.operators import splits as S
 from aquastat.operators import timeseries as T
 from aquastat.operators.cleaning import iqr_filter_joint, iqr_filter_sequential
 from aquastat.operators.regression import fit_linear, regression_metrics
-from aquastat.operators.statistics import histogram, t_test_p_value
+from aquastat.operators.statistics import exact_quantiles, histogram, rank_correlation, t_test_p_value
 from aquastat.plans.series import variance_partition
 from aquastat.sources.tables import typed_samples
 from tests.rows import day, sample_row, samples_df
@@ -78,13 +78,48 @@ def test_sequences_per_station(spark):
 
 
 def test_spearman_value(spark):
-    from aquastat.operators.statistics import average_ranks
-    from aquastat.operators.timeseries import safe_corr
-
-    df = spark.createDataFrame([("m", 1.0, 1.0), ("m", 2.0, 2.0), ("m", 2.0, 3.0), ("m", 3.0, 4.0)], "measurement string, value double, score double")
-    r = average_ranks(average_ranks(df, "measurement", "value", "rx"), "measurement", "score", "ry")
-    rho = r.agg(safe_corr(F.col("ry"), F.col("rx")).alias("r")).first()["r"]
-    assert rho == pytest.approx(0.948683, abs=1e-6)
+    df = spark.createDataFrame([("m", 1.0, 1.0), ("m", 2.0, 2.0), ("m", 2.0, 3.0), ("m", 3.0, 4.0), ("flat", 1.0, 2.0), ("flat", 1.0, 3.0)],
+                               "measurement string, value double, score double")
+    rho = {r["measurement"]: (r["n"], r["rho"]) for r in rank_correlation(df, "measurement", "value", "score").collect()}
+    assert rho["m"] == (4, pytest.approx(0.948683, abs=1e-6))
+    assert rho["flat"] == (2, None)
+
+
+def test_quantiles_match_sorting(spark):
+    rng = np.random.default_rng(3)
+    groups = {
+        "rounded": np.round(rng.lognormal(size=3000), 1),
+        "sentinels": np.concatenate([rng.normal(size=500), [-9999.0, 1e300, -1e300]]),
+        "close": 1.0 + np.arange(40) * 2.3e-16,
+        "one": np.array([7.5]),
+        "same": np.full(9, -2.0),
+    }
+    rows = [(g, float(v)) for g, vs in groups.items() for v in vs] + [("one", None), ("empty", None)]
+    qs = {"low": 0.05, "q1": 0.25, "median": 0.5, "top": 1.0}
+    out = {r["g"]: r for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", qs).collect()}
+    assert set(out) == set(groups)
+    for g, vs in groups.items():
+        assert out[g]["n"] == len(vs)
+        for name, q in qs.items():
+            assert out[g][name] == pytest.approx(np.quantile(vs, q), rel=1e-12), (g, name)
+
+
+def test_infinite_values_are_ends_of_the_order(spark):
+    df = spark.createDataFrame([(v,) for v in [float("-inf"), 1.0, 2.0, 3.0, float("inf")]], "v double")
+    assert exact_quantiles(df, [], "v", {"q1": 0.25, "q3": 0.75}).first()[1:] == (1.0, 3.0)
+
+
+@pytest.mark.parametrize("copies", [1, 3, 500])
+def test_split_sizes_are_exact_when_keys_repeat(spark, copies):
+    ids = [7] * copies + list(range(100, 301))
+    df = spark.createDataFrame([(i, float(k)) for k, i in enumerate(ids)] + [(None, 0.5)], "row_id long, v double")
+    n = len(ids) + 1
+    rows = S.train_val_test_split(df, 0.3, 0.3, 42).collect()
+    sizes = {s: sum(r["split"] == s for r in rows) for s in ("test", "val", "train")}
+    n_test = int(np.ceil(n * 0.3))
+    n_val = int(np.ceil((n - n_test) * 0.3))
+    assert sizes == {"test": n_test, "val": n_val, "train": n - n_test - n_val}
+    assert sorted(r["v"] for r in rows) == sorted([*map(float, range(len(ids))), 0.5])
 
 
 def test_t_test_p_value_known_values():
@@ -150,14 +185,13 @@ def test_raw_durbin_watson(spark):
 
 
 def test_measurement_csv_round_trip(spark, tmp_path):
-    from aquastat.sources.csv import MEASUREMENT_HEADERS, read_measurement_csv
+    from aquastat.sources.csv import MEASUREMENT_HEADERS, read_delivery
 
     rows = [sample_row(i, date=day(i), score=float(i), station=f"Basin {i}, SITE {i}") for i in range(1, 4)]
     df = typed_samples(samples_df(spark, rows))
     names = {v: k for k, v in MEASUREMENT_HEADERS.items()}
     src = samples_df(spark, rows).select(*[F.col(c).alias(names[c]) for c in MEASUREMENT_HEADERS.values()])
     src.write.option("header", True).csv(str(tmp_path / "m"))
-    back = typed_samples(read_measurement_csv(spark, str(tmp_path / "m")).withColumn("row_id", F.lit(0).cast("long"))
-                         .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz")).withColumn("region", F.lit("ireland")))
+    back = read_delivery(spark, str(tmp_path / "m"))
     cols = ["station", "obs_date", *MEASUREMENTS, "score", "category"]
     assert sorted(back.select(*cols).collect()) == sorted(df.select(*cols).collect())
