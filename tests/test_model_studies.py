@@ -35,6 +35,14 @@ def test_networks_trained_together_end_as_if_trained_alone(spark, tables_dir):
         assert R.regression_metrics(alone).first().mse == pytest.approx(together["mlp", k].mse, rel=1e-6)
 
 
+def test_shuffling_a_feature_that_tells_the_score_costs_accuracy(spark, tables_dir):
+    rows = {r.feature: r for r in models.feature_importance_study(spark, tables_dir, repeats=2, trees=9, max_depth=5).collect()}
+    assert set(rows) == set(MEASUREMENTS) and sorted(r.mdi_rank for r in rows.values()) == list(range(1, 9))
+    assert sum(r.mdi for r in rows.values()) == pytest.approx(1.0)
+    first = next(r for r in rows.values() if r.mdi_rank == 1)
+    assert first.perm_mean > 0.1 and first.perm_scaled == pytest.approx(1.0)
+
+
 def test_losses_are_told_for_every_epoch(spark, tables_dir):
     rows = models.neural_training_histories(spark, tables_dir, epochs=3, max_epochs=2).collect()
     assert sorted((r.model, r.epoch) for r in rows) == [("lstm", 1), ("lstm", 2), ("mlp", 1), ("mlp", 2), ("mlp", 3)]
