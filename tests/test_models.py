@@ -46,3 +46,18 @@ def test_permutation_p_value_matches_brute_force(spark):
     assert out["morans_i"] == pytest.approx(observed, rel=1e-9)
     tail = np.mean([_moran(z[rng.permutation(12)], w) >= observed - 1e-12 for _ in range(100000)])
     assert abs(out["p_value"] - tail) < 0.03
+
+
+def test_stations_meet_in_a_bounded_number_of_blocks(spark):
+    # Made-up stations, more than there are blocks for at this block size.
+    rng = np.random.default_rng(5)
+    lat, lon, z = rng.normal(size=(3, 40))
+    z -= z.mean()
+    st = spark.createDataFrame([(f"S{i:02d}", *map(float, row)) for i, row in enumerate(zip(lat, lon, z))], "station string, latitude double, longitude double, z double")
+    _, n_blocks = G.numbered_stations(st, block_size=1)
+    assert n_blocks <= G.MAX_BLOCKS
+    d = np.hypot(np.subtract.outer(lat, lat), np.subtract.outer(lon, lon))
+    w = 1 / np.maximum(d, 1e-5)
+    np.fill_diagonal(w, 0)
+    w /= w.sum(axis=1, keepdims=True)
+    assert G.moran_permutation_test(st, permutations=99, block_size=1).first()["morans_i"] == pytest.approx(z @ w @ z / (z @ z), rel=1e-9)
