@@ -60,4 +60,7 @@ def test_stations_meet_in_a_bounded_number_of_blocks(spark):
     w = 1 / np.maximum(d, 1e-5)
     np.fill_diagonal(w, 0)
     w /= w.sum(axis=1, keepdims=True)
+    pairs = G.station_pairs(st, block_size=1).collect()
+    assert len(pairs) == 40 * 39
+    assert all(r["weight"] == pytest.approx(w[int(r["src"][1:]), int(r["dst"][1:])], rel=1e-9) for r in pairs)
     assert G.moran_permutation_test(st, permutations=99, block_size=1).first()["morans_i"] == pytest.approx(z @ w @ z / (z @ z), rel=1e-9)
