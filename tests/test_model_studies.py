@@ -59,3 +59,14 @@ def test_studies_train_in_full_unless_told_otherwise():
     for study in (models.ablation_comparison, models.neural_ablation_curves, models.validation_study):
         defaults = {name: p.default for name, p in inspect.signature(study).parameters.items()}
         assert (defaults["trees"], defaults["max_depth"], defaults["epochs"]) == (100, models.FOREST_DEPTH, 100)
+
+
+def test_a_strategy_without_training_rows_has_no_metrics(spark, monkeypatch):
+    # Made-up lines, all of them to be tested on.
+    columns = ", ".join(f"{m} double" for m in MEASUREMENTS)
+    lines = spark.createDataFrame([(i, "s", *[float(i)] * 9, "test") for i in range(5)], f"row_id long, station string, {columns}, score double, split string")
+    lines = lines.selectExpr("*", "date'2020-01-01' AS obs_date")
+    models.shared_dir(spark)
+    monkeypatch.setattr(models, "validation_strategies", lambda *_: {"temporal": lines})
+    rows = models.validation_study(spark, "", **QUICK).collect()
+    assert {(r.model, r.n_test, r.r2, r.rmse, r.mae) for r in rows} == {(m, 0, None, None, None) for m in ("forest", "mlp", "lstm")}
