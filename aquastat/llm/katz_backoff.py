@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -35,6 +36,7 @@ GOOD_TURING_UP_TO = 5
 TOKENS_PER_TABLE = 2_000_000
 MIN_TABLES = 8
 END = np.uint64(1)
+PACKING = pa.Codec("zstd", 1)
 RARE = 1 << 62  # words outside the most frequent ones have numbers from here on
 
 
@@ -120,12 +122,14 @@ def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:
-    """Numbers as bytes, all lowest bytes first; small numbers then compress well."""
-    return np.ascontiguousarray(values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T).tobytes()
+    """Numbers as compressed bytes, all lowest bytes first, because the higher ones are nearly all alike."""
+    planes = np.ascontiguousarray(values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T)
+    return len(values).to_bytes(8, "little") + PACKING.compress(planes.tobytes(), asbytes=True)
 
 
-def _numbers(planes: bytes, width: int) -> np.ndarray:
-    flat = np.frombuffer(planes, np.uint8).reshape(width, -1)
+def _numbers(packed: bytes, width: int) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    flat = np.frombuffer(PACKING.decompress(packed[8:], n * width), np.uint8).reshape(width, n)
     return np.ascontiguousarray(flat.T).view(f"<u{width}").ravel().astype(np.int64)
 
 
@@ -324,8 +328,10 @@ def katz_scores(docs: DataFrame, training: Column, text: str = "text", doc_id: s
     ship_package(docs.sparkSession)
     body = F.col(text).alias("text")
     learned = docs.where(training).select(body)
-    model, words = fit_words(learned, head)
-    tables = fit_pairs(learned, model, words)
+    # Texts are worked on in small blocks, so tasks need few of them at a time.
+    with batches_of(docs.sparkSession, "4m"):
+        model, words = fit_words(learned, head)
+        tables = fit_pairs(learned, model, words)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return _evaluate(docs.select(F.col(doc_id).alias("doc_id"), body), *tables, shared)
 
@@ -346,20 +352,23 @@ def _requests(at: int, tables: int, keys: np.ndarray, owner: np.ndarray) -> list
 def _evaluate(docs: DataFrame, tables: DataFrame, pairs: DataFrame, words: DataFrame, shared) -> DataFrame:
     """Sends every document's pairs and rare words to the tables that count them, and adds up the answers.
 
-    A pair with a rare word is first taken as if never seen: its word's probability
+    Documents ask and are answered in blocks: a table returns one row per block,
+    with a sum for each document, and a block's rows meet in one task. A pair with a rare word is first taken as if never seen: its word's probability
     times the backoff weight of the word before. The table of such pairs corrects this.
     """
-    kind = docs.schema["doc_id"].dataType
+    id_field = docs.schema["doc_id"]
+    ids = StructField("doc_ids", ArrayType(id_field.dataType))
+    id_list = to_arrow_type(ids.dataType)
     lookup = StructType(
         [StructField("part", LongType()), StructField("asks", BooleanType()), StructField("keys", BinaryType()),
-         StructField("counts", BinaryType()), StructField("owners", BinaryType()), StructField("doc_ids", ArrayType(kind))]
+         StructField("counts", BinaryType()), StructField("owners", BinaryType()), StructField("block", LongType()), ids]
     )
     names = lookup.fieldNames()
-    ids = pa.list_(to_arrow_type(kind))
+    sums = ("n", "seen", "base", "score")
 
     def ask(batches):
         m = shared.value
-        lower = m.lower()
+        lower, block = m.lower(), TaskContext.get().partitionId() << 32
         for batch in batches:
             data, offsets = text_buffer(batch.column("text"))
             for i, j in blocks(offsets):
@@ -375,10 +384,11 @@ def _evaluate(docs: DataFrame, tables: DataFrame, pairs: DataFrame, words: DataF
                 counts, after, before_rare = m.counts[second[~rare]], mixed & ~rare, rare & (first < RARE)
                 score = np.bincount(owner[after], np.log10(lower[second[after]]), j - i) + np.bincount(owner[before_rare], np.log10(m.backoff[first[before_rare]]), j - i)
                 local = np.stack([np.diff(before), np.bincount(owner[~rare], minlength=j - i), np.bincount(owner[~rare], np.log10(counts + 0.5), j - i), score])
-                rows.append((-1 - i % m.tables, True, local.astype("<f8").tobytes(), b"", b""))
-                own = batch.column("doc_id").slice(i, j - i)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * (j - i), pa.int32()), pa.concat_arrays([own] * len(rows))).cast(ids)
-                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*rows)), lists], names)
+                rows.append((-1 - (block + (block >> 32)) % m.tables, True, local.astype("<f8").tobytes(), b"", b""))
+                own = pa.ListArray.from_arrays(pa.array([0, j - i], pa.int32()), batch.column("doc_id").slice(i, j - i)).cast(id_list)
+                lists = pa.concat_arrays([pa.nulls(len(rows) - 1, id_list), own])
+                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*rows)), pa.array([block] * len(rows)), lists], names)
+                block += 1
 
     def known_rows(batches, at, key):
         tables = shared.value.word_tables
@@ -393,7 +403,7 @@ def _evaluate(docs: DataFrame, tables: DataFrame, pairs: DataFrame, words: DataF
                 for t in range(tables) if (table == t).any()
             ]
             if rows:
-                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*rows)), pa.nulls(len(rows), ids)], names)
+                yield pa.RecordBatch.from_arrays([*(pa.array(c) for c in zip(*rows)), pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), id_list)], names)
 
     def word_rows(batches):
         return known_rows(batches, shared.value.tables, lambda first, second: second)
@@ -412,7 +422,7 @@ def _evaluate(docs: DataFrame, tables: DataFrame, pairs: DataFrame, words: DataF
                 if not asks:
                     held.append((np.cumsum(_numbers(keys, 8)), _numbers(counts, 8), *([np.frombuffer(owners, "<f8")] if owners else [])))
                     continue
-                doc_ids = batch.column("doc_ids").slice(row, 1).flatten()
+                n = seen = base = np.zeros(0)
                 if part < 0:
                     n, seen, base, score = np.frombuffer(keys, "<f8").reshape(4, -1)
                 else:
@@ -429,41 +439,61 @@ def _evaluate(docs: DataFrame, tables: DataFrame, pairs: DataFrame, words: DataF
                     found = known[0][at] == key if len(known[0]) else np.zeros(len(key), bool)
                     count = np.zeros(len(key), np.int64)
                     count[found] = known[1][at[found]]
-                    times, docs_here = _numbers(counts, 4), len(doc_ids)
+                    times = _numbers(counts, 4)
                     if part < m.tables:
                         first, second = key // size, key % size
                         factor = m.pair_discount[np.minimum(count, len(m.pair_discount) - 1)]
                         direct = factor * count / np.maximum(m.history[first], 1e-300)
                         value = np.log10(np.where(count > 0, direct, m.backoff[first] * lower[second]))
-                        seen = base = np.zeros(docs_here)
                     else:
                         value = np.zeros(len(key))
                         value[found] = known[2][at[found]]
-                        seen = base = np.zeros(docs_here)
                     if m.tables <= part < m.tables + m.word_tables:
                         value += np.log10(m.word_probability(count))
-                        seen = np.bincount(owner, np.repeat(count > 0, times), docs_here)
-                        base = np.bincount(owner, np.repeat(np.log10(count + 0.5), times), docs_here)
-                    score, n = np.bincount(owner, np.repeat(value, times), docs_here), np.zeros(docs_here)
-                yield pa.RecordBatch.from_arrays([doc_ids, *(pa.array(np.asarray(x, float)) for x in (n, seen, base, score))], ["doc_id", "n", "seen", "base", "score"])
+                        seen = np.bincount(owner, np.repeat(count > 0, times))
+                        base = np.bincount(owner, np.repeat(np.log10(count + 0.5), times))
+                    score = np.bincount(owner, np.repeat(value, times))
+                packed = [pa.array([x.astype("<f8").tobytes()]) for x in (n, seen, base, score)]
+                yield pa.RecordBatch.from_arrays([batch.column("block").slice(row, 1), *packed, batch.column("doc_ids").slice(row, 1)], ["block", *sums, "doc_ids"])
+
+    def add(batches):
+        def rows():
+            return pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, total)], ["doc_id", *sums])
+
+        block = None
+        for batch in batches:
+            for row, own_block in enumerate(batch.column("block").to_pylist()):
+                if own_block != block:
+                    if block is not None:
+                        yield rows()
+                    # The row with the documents' ids comes first in its block.
+                    block, doc_ids = own_block, batch.column("doc_ids").slice(row, 1).flatten()
+                    total = np.zeros((len(sums), len(doc_ids)))
+                for k, name in enumerate(sums):
+                    part = np.frombuffer(batch.column(name)[row].as_py(), "<f8")
+                    total[k, : len(part)] += part
+        if block is not None:
+            yield rows()
 
     model = shared.value
     empty = F.lit(None)
     frequent_pairs = tables.select(
-        "part", F.lit(False).alias("asks"), F.col("pairs").alias("keys"), "counts", empty.cast("binary").alias("owners"), empty.cast(lookup["doc_ids"].dataType).alias("doc_ids")
+        "part", F.lit(False).alias("asks"), F.col("pairs").alias("keys"), "counts", *[empty.cast(lookup[c].dataType).alias(c) for c in names[4:]]
     )
-    answers = StructType([docs.schema["doc_id"], *(StructField(c, DoubleType()) for c in ("n", "seen", "base", "score"))])
+    answers = StructType([lookup["block"], *(StructField(c, BinaryType()) for c in sums), ids])
     answered = (
         docs.mapInArrow(ask, lookup).union(words.mapInArrow(word_rows, lookup)).union(pairs.mapInArrow(pair_rows, lookup)).union(frequent_pairs)
         .repartition(3 * model.tables, "part").sortWithinPartitions("part", "asks")
         .mapInArrow(answer, answers)
-        .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n", "seen", "base", "score")])
+        .repartition(model.tables, "block").sortWithinPartitions("block", F.col("doc_ids").isNull())
+        .mapInArrow(add, StructType([id_field, *(StructField(c, DoubleType()) for c in sums)]))
+        .groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in sums])
     )
     # A row here holds the numbers of a whole block of documents, so few of them make a batch.
     with batches_of(docs.sparkSession, "1m"):
-        sums = staged(answered, "scores")
+        scores = staged(answered, "scores")
     each = float(np.log10(model.total + 0.5 * (model.types + 1)))
-    return sums.select(
+    return scores.select(
         "doc_id", F.col("n").cast("long").alias("n_tokens"), F.round("seen").cast("long").alias("n_known"),
         F.lit(model.total).cast("long").alias("train_tokens"), (F.col("base") - F.col("n") * each).alias("base_score"), "score",
     )

@@ -18,6 +18,7 @@ from aquastat.llm.line_frequency import line_frequency_rules
 from aquastat.llm.radix_dedup import radix_groups
 from aquastat.llm.suffix_buckets import remove_repeated_bytes
 from aquastat.llm.suffix_trees import deep_nodes, prefix_groups, remove_repeated_passages
+from aquastat.llm.tables import staged
 from aquastat.llm.token_matrices import best_fit_decreasing, packed_matrices
 
 
@@ -168,6 +169,32 @@ def backoff_scores(texts):
     return lambda text: sum(np.log10(probability[a][b]) for a, b in zip(["START", *text.split()], [*text.split(), "END"]))
 
 
+def test_tables_answer_blocks_of_documents_at_once(spark, monkeypatch):
+    """More tables must not mean more rows for every document."""
+    kept = {}
+
+    def keep(df, job):
+        kept[job] = df
+        return staged(df, job)
+
+    monkeypatch.setattr(katz_backoff, "staged", keep)
+    monkeypatch.setattr(katz_backoff, "TOKENS_PER_TABLE", 200)
+    docs = frame(spark, corpus()).coalesce(1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        katz_scores(docs, F.lit(True), head=40)
+        assert len(kept["scores"].collect()) == 60
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    made, nodes = [], [kept["scores"]._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "MapInArrow":
+            made.append(node.metrics().apply("pythonNumRowsReceived").value())
+        nodes += [node.children().apply(k) for k in range(node.children().size())]
+    assert len(made) >= 4 and 60 <= max(made) < 1000
+
+
 @pytest.mark.parametrize("head", [0, 40, katz_backoff.HEAD])
 def test_every_word_has_its_own_pairs_however_few_words_are_frequent(spark, head):
     texts = corpus()
